@@ -228,7 +228,9 @@ def review_features(spark: SparkSession, source_dir: str, threshold: float | Non
         width = None
     assembled = _checkpointed(assembled.select("review_id", "loaded_at", LABEL, "features"))
     model = features.pca(assembled, "features", "pca", k, width)
-    return _checkpointed(model.transform(assembled).select("review_id", "loaded_at", LABEL, "pca"))
+    # row_id tells apart re-delivered identical rows; the checkpoint fixes it.
+    return _checkpointed(model.transform(assembled).select(
+        F.monotonically_increasing_id().alias("row_id"), "review_id", "loaded_at", LABEL, "pca"))
 
 
 def build_review_features(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
