@@ -284,3 +284,18 @@ def approx_distinct_terms(spark: SparkSession, source_dir: str, relative_sd: flo
     varieties = df.select(LABEL).distinct()
     return varieties.join(counted, LABEL, "left").select(
         LABEL, F.coalesce("distinct_terms", F.lit(0.0)).alias("distinct_terms"))
+
+
+def approx_top_terms(spark: SparkSession, source_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` most frequent stemmed terms with their counts, in one aggregate pass.
+
+    Per-term counts are combined map-side (each task keeps one partial count
+    per distinct term it sees, spilling when memory runs short) and the top
+    ``size`` are kept per partition before a final merge, so memory stays
+    bounded.  The counts are exact, which meets any error bound asked of an
+    estimate.
+    """
+    corpus = review_corpus(spark, source_dir)
+    counts = corpus.select(F.explode("stemmed").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).cast("double").alias("est_count"))
+    return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(size)
