@@ -6,7 +6,9 @@ to cut balanced ranges, so a hot key prefix is split across tasks), sorted
 inside each partition, and numbered with ``monotonically_increasing_id``,
 whose upper bits hold the partition and lower bits the place within it.  The
 row count of each partition -- one small row per partition -- gives the
-offsets.
+offsets.  The numbered rows are checkpointed to the shared checkpoint folder
+first, so the offsets and the rows come from one computation of the
+(sampled, hence not exactly repeatable) range partitioning.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cepage.session import checkpoint_dir
+
 _LOW_BITS = 33
 
 
@@ -27,10 +31,12 @@ def with_global_position(df: DataFrame, order: list[Column], out: str = "positio
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_dir(spark)
     numbered = (ranged
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_mid", _LOW_BITS))
-                .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1)))
+                .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOW_BITS) - 1))
+                .checkpoint(eager=True))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is tiny and bounded by n.
     offsets = sizes.withColumn(
