@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cepage.functions import text as textfn
 from cepage.functions.keys import split_side
 from cepage.operators import bayes, classes
+from cepage.session import checkpoint_dir
 from cepage.sources import read_table
 
 # Languages need more than this many documents to be a class.  Small tables
@@ -23,8 +24,13 @@ VOCABULARY_SIZE = 4000
 
 
 def _tokenized(docs: DataFrame) -> DataFrame:
+    """Tokens and side of each document, checkpointed: the vocabulary, the fit
+    and the scoring each read them, and texts can be long."""
+    checkpoint_dir(docs.sparkSession)
     return (docs.withColumn("tokens", textfn.clean_tokens(F.col("text")))
-            .withColumn("split", split_side(F.col("doc_id"))))
+            .withColumn("split", split_side(F.col("doc_id")))
+            .drop("text")
+            .checkpoint(eager=True))
 
 
 def classify_document_language(spark: SparkSession, source_dir: str,

@@ -159,3 +159,10 @@ def test_ordered_scan_matches_pandas(spark):
     assert [None if pd.isna(x) else int(x) for x in got["next_w"]] == \
         [None if pd.isna(x) else int(x) for x in exp["next_w"]]
     assert int(got["is_first"].sum()) == 3
+
+
+def test_stemming_runs_as_arrow_batches(spark):
+    df = spark.createDataFrame([("Cherries and tannins",)], "t string")
+    plan = text.prepare_text(df, "t")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan
+    assert "BatchEvalPython" not in plan
