@@ -177,21 +177,28 @@ def _report_rows(model, data: ModelInput, name: str, variant: str) -> DataFrame:
         "train_error", "test_error")
 
 
+REPORT_COLUMNS = ("model", "variant", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
+                  "train_error", "test_error")
+
+
 def variety_model_report(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
-    """Base and tuned metrics of the four classifiers (naive Bayes untuned): seven rows."""
+    """Base and tuned metrics of the four classifiers (naive Bayes untuned): seven rows.
+
+    Each model's figures come from one aggregate over its scored rows and are
+    a single row; the seven rows are gathered as they are computed, which
+    keeps every query plan small.
+    """
     data = model_input(spark, source_dir, threshold)
-    parts = []
+    rows = []
     for name in m.MODEL_ORDER:
         base = model_pipeline(name, data.train).fit(data.train)
-        parts.append(_report_rows(base, data, name, "base"))
+        rows.extend(_report_rows(base, data, name, "base").collect())
     for name, axes in (("logistic_regression", LR_GRID), ("decision_tree", TREE_GRID),
                        ("random_forest", TREE_GRID)):
         cv, _, _ = _tune(data, name, axes)
-        parts.append(_report_rows(cv.bestModel, data, name, "tuned"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows.extend(_report_rows(cv.bestModel, data, name, "tuned").collect())
+    schema = "model string, variant string, " + ", ".join(f"{c} double" for c in REPORT_COLUMNS[2:])
+    return spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in rows], schema)
 
 
 def ensemble_variety_classifier(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
