@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cepage.functions.positions import with_global_position
 
-# The reference keeps classes with more than 3000 rows.
-REFERENCE_CLASS_THRESHOLD = 3000
+# The classic fixed threshold: classes with more than 3000 rows.
+FIXED_CLASS_THRESHOLD = 3000
 # Jobs with no explicit threshold keep classes holding more than this share of
 # all rows, so the filter means the same at every table size.
 DEFAULT_CLASS_SHARE = 0.03

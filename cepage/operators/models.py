@@ -33,7 +33,7 @@ class MissingClassError(ValueError):
 
 
 def estimator(name: str, features: str = "features_ix", label: str = "label_index", **params):
-    """The notebook's classifier ``name`` with its settings (overridable)."""
+    """Classifier ``name`` with the library's default settings (overridable)."""
     common = {"featuresCol": features, "labelCol": label}
     if name == "logistic_regression":
         base = dict(maxIter=100, regParam=0.0, elasticNetParam=0.0, tol=1e-6, fitIntercept=True,

@@ -166,7 +166,7 @@ def fit_text_features(prepared: DataFrame, size: int = VOCABULARY_SIZE, text_fea
     """Country index and TF-IDF (or hashed TF-IDF) over prepared rows.
 
     Everything is fitted on ``fit_rows`` (default: the prepared rows
-    themselves, as the reference notebook does).  Adds ``country_index``
+    themselves, the classic setup).  Adds ``country_index``
     and ``text_vec``.
     """
     fit_on = prepared if fit_rows is None else fit_rows
@@ -206,7 +206,7 @@ def assemble_features(spark: SparkSession, source_dir: str, threshold: float | N
 
 def review_features(spark: SparkSession, source_dir: str, threshold: float | None = None,
                     text_features: str = "tfidf", k: int = PCA_COMPONENTS) -> DataFrame:
-    """Prepared rows with the notebook's model input ``pca`` (a vector), checkpointed.
+    """Prepared rows with the classifiers' model input ``pca`` (a vector), checkpointed.
 
     ``text_features`` is ``tfidf`` (vocabulary counts), ``hashed`` (hash
     buckets) or ``word2vec`` (mean word vectors); each is followed by the

@@ -77,7 +77,7 @@ def logistic_regression_model(spark: SparkSession, source_dir: str, threshold: f
 
 
 def train_variety_classifier(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
-    """The notebook end to end: raw reviews to logistic-regression predictions on the test side."""
+    """The whole path end to end: raw reviews to logistic-regression predictions on the test side."""
     return logistic_regression_model(spark, source_dir, threshold)
 
 
@@ -261,7 +261,7 @@ def cross_validate_naive_bayes(spark: SparkSession, source_dir: str, threshold:
 
 
 def embedding_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test accuracy of the three notebook classifiers on labelled embedding vectors."""
+    """Test accuracy of logistic regression, decision tree and random forest on labelled embedding vectors."""
     emb = read_table(spark, source_dir, "embeddings")
     clean = emb.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())
                       & F.col("label").isNotNull())

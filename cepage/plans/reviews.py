@@ -7,7 +7,7 @@ tables (registered as views under their table names) sits beside it as a
 
 Class filters default to a share of the table (a class must hold more than
 3% of all rows) so that they mean the same at every table size; pass
-``threshold=3000`` for the reference's fixed row count.
+``threshold=3000`` for the classic fixed row count.
 """
 
 from __future__ import annotations
@@ -287,7 +287,7 @@ def corpus_stem_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepared_reviews(df: DataFrame, threshold: float | None = None, stem: bool = True) -> DataFrame:
-    """The notebook's cells one to four on a review DataFrame.
+    """The whole preparation path on a review DataFrame.
 
     Keeps frequent varieties (counted on the whole input), drops unused
     columns and incomplete rows, drops rows whose points are unreadable,

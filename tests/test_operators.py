@@ -61,6 +61,7 @@ def test_points_parsing(spark):
 
 
 def test_preparation_golden(spark):
+    # Made-up reviews: punctuation, an apostrophe, an accent, a null price and a null label.
     data = [
         (1, "A", "Ripe, black-cherry fruit.", "US", "90", 15.0, None),
         (2, "A", "Don't wait", "US", "88", None, "m"),
