@@ -65,6 +65,10 @@ def fit_and_score(train: DataFrame, test: DataFrame, tokens: str, label: str, vo
     Adds ``probability`` (array), ``prediction`` (class index) and
     ``predicted_label`` to ``test``.
     """
+    # A row without text has no tokens; it is fitted and scored on the priors alone.
+    no_tokens = F.array().cast("array<string>")
+    train = train.withColumn(tokens, F.coalesce(F.col(tokens), no_tokens))
+    test = test.withColumn(tokens, F.coalesce(F.col(tokens), no_tokens))
     labels_df = label_table(train, label)
     labels = [r[label] for r in labels_df.orderBy("class_index").select(label).collect()]
     if n_classes is not None and len(labels) < n_classes:
