@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The folder of every table that ``store`` has written.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Settings every job relies on: UTC timestamps, adaptive execution for
 # runtime broadcast / skew handling, Arrow for the few pandas UDFs.
@@ -41,21 +46,46 @@ def build_session(master: str = "local[*]", app_name: str = "cepage",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the folder for checkpoints and intermediate tables, set up for ``DataFrame.checkpoint``.
 
-    On a cluster this setting names a folder every executor can reach.  When
-    it is unset (local runs and tests) a fresh local folder is created and
-    registered, so lineage can still be cut with ``DataFrame.checkpoint``.
+    It is the folder given to ``setCheckpointDir`` or named by
+    ``spark.checkpoint.dir``.  With neither, a local master gets a temporary
+    folder; a cluster has no folder that all its machines share, so the job
+    stops with an error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="cepage-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="cepage-checkpoint-")
+        context.setCheckpointDir(configured)
+    # Spark keeps its own files in a folder of a random name below the given one.
+    return context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and return the written table.
+
+    This cuts lineage: a lost executor costs a reread and not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that ``store`` wrote in this run and that nothing reads any more."""
+    path = _STORED.pop(stored)
+    jvm = stored.sparkSession.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(stored.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Folder under the shared checkpoint folder for one streaming query."""
-    return os.path.join(checkpoint_dir(spark), "streams", name)
+    return f"{checkpoint_dir(spark)}/streams/{name}"
