@@ -8,6 +8,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 # The folder of every table that ``store`` has written.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -86,6 +87,20 @@ def discard(stored: DataFrame) -> None:
     target.getFileSystem(stored.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file is there, in any store that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of short rows for broadcasting if it has at most ``rows`` rows.
+
+    A larger one is joined by shuffling.
+    """
+    return broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Folder under the shared checkpoint folder for one streaming query."""
     return f"{checkpoint_dir(spark)}/streams/{name}"
