@@ -5,9 +5,9 @@ groups, each token knows the groups whose union holds it, and a document is
 compared with another group only if enough of its tokens lie in other groups.
 
 1. Documents with equal sets count as one from here on.
-2. A document can only have a partner if one of its smallest hashes (a fifth of
-   the set and one more) occurs elsewhere, and then if four fifths of its whole
-   set do.  Both follow from the threshold, so nothing is lost.
+2. A document can only have a partner if enough of its smallest hashes are among
+   the smallest of another, and then if four fifths of its whole set occur
+   elsewhere.  Both follow from the threshold, so nothing is lost.
 3. What is left is grouped by smallest hashes and linked within each group.
 4. Tokens held by several groups show which documents may have partners outside
    their group; only those groups are opened.
@@ -37,6 +37,11 @@ def least_shared(size):
     return -(-PERCENT * size // 100)
 
 
+def spare(size):
+    """How many of the listed smallest hashes two partners share at least, beyond which lists are lengthened."""
+    return 1 + size // 20
+
+
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct shingle hashes of each text, ascending, and how many each text has.
 
@@ -65,17 +70,34 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values.view(np.int64))
 
 
+def _identities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Return one number for each set, equal for equal sets; 0 for empty ones."""
+    identity = np.zeros(len(sizes), np.uint64)
+    full = sizes > 0
+    if full.any():
+        identity[full] = np.add.reduceat(mix(hashes + np.uint64(1)), (np.cumsum(sizes) - sizes)[full])
+    return identity.view(np.int64)
+
+
 def _signatures(texts: Texts) -> list:
     """Size, identity and smallest hashes of each text's set."""
     hashes, sizes = shingle_sets(texts)
-    firsts = np.cumsum(sizes) - sizes
+    # Two sets that share s hashes have k in common among their (size - s + k) smallest.
+    heads = np.where(sizes > 0, np.minimum(sizes - least_shared(sizes) + spare(sizes), sizes), 0)
+    return [sizes, _identities(hashes, sizes), _lists(hashes[gather_ranges(np.cumsum(sizes) - sizes, heads)], heads)]
+
+
+def _whole_sets(texts: Texts) -> list:
+    """Size, identity, all hashes and the grouping hashes of each text's set."""
+    hashes, sizes = shingle_sets(texts)
+    leads = np.zeros((len(sizes), GROUPINGS), np.uint64)
     full = sizes > 0
-    identity = np.zeros((2, len(sizes)), np.uint64)
-    for half, salt in enumerate((1, 2)):
-        if full.any():
-            identity[half, full] = np.add.reduceat(mix(hashes + np.uint64(salt)), firsts[full])
-    heads = np.where(full, sizes - least_shared(sizes) + 1, 0)
-    return [sizes, *identity.view(np.int64), _lists(hashes[gather_ranges(firsts, heads)], heads)]
+    if full.any():
+        for grouping in range(GROUPINGS):
+            leads[full, grouping] = np.minimum.reduceat(mix(hashes ^ np.uint64(grouping + 1)),
+                                                        (np.cumsum(sizes) - sizes)[full])
+    return [sizes, _identities(hashes, sizes), _lists(hashes, sizes),
+            _lists(leads.reshape(-1), np.full(len(sizes), GROUPINGS))]
 
 
 def _with_partners(tokens: DataFrame, least: Column) -> DataFrame:
@@ -166,7 +188,7 @@ def _links_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
               .where("low < high").select("token", "holders"))
     # Rare tokens first, so that passages found everywhere open no groups.
     opened = store(rows.join(matrix, "token").groupBy("node", "size", "group")
-                   .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
+                   .agg(F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("shared"))
                    .where(F.size("shared") >= F.ceil(F.col("size") * PERCENT / 100))
                    .select("node", "size", "group", F.col("shared.token").alias("shared")))
     heads = opened.select("node", "size", "group", F.explode(F.slice(
@@ -192,39 +214,34 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     Rows with the same key count as one document.  ``key`` must be an integer;
     rows with a null key have a null component.
     """
-    signed = store(map_texts(docs, text, [key], "size bigint, id_1 bigint, id_2 bigint, tokens array<bigint>", _signatures)
+    signed = store(map_texts(docs, text, [key], "size bigint, node bigint, tokens array<bigint>", _signatures)
                    .withColumnRenamed(key, "key"))
-    alike = store(signed.where("size > 0 and key is not null").groupBy("id_1", "id_2").agg(F.min("key").alias("node")))
-    heads = (signed.join(alike, ["id_1", "id_2"]).where("key = node")
-             .select("node", "size", "tokens").dropDuplicates(["node"]))
-    heads = store(heads)
-    wanted = store(_with_partners(heads, F.lit(1)))
-    discard(heads)
-
-    def whole_sets(texts: Texts) -> list:
-        hashes, sizes = shingle_sets(texts)
-        firsts = np.cumsum(sizes) - sizes
-        full = sizes > 0
-        leads = np.zeros((len(sizes), GROUPINGS), np.uint64)
-        for grouping in range(GROUPINGS):
-            if full.any():
-                leads[full, grouping] = np.minimum.reduceat(mix(hashes ^ np.uint64(grouping + 1)), firsts[full])
-        return [sizes, _lists(hashes, sizes), _lists(leads.reshape(-1), np.full(len(sizes), GROUPINGS))]
-
-    chosen = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "node", "left_semi")
-    nodes = store(map_texts(chosen, "text", ["node"], "size bigint, tokens array<bigint>, leads array<bigint>", whole_sets)
-                  .dropDuplicates(["node"]))
+    heads = signed.where("size > 0").select("node", "size", "tokens")
+    # The partner's list may be shorter, as its set may have a fifth fewer.
+    wanted = _with_partners(heads, 1 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / 20))
+    owners = store(signed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("owner")))
+
+    chosen = docs.select(F.col(key).alias("owner"), F.col(text).alias("text"))
+    chosen = chosen.join(broadcast_if_small(owners), "owner", "left_semi")
+    nodes = store(map_texts(chosen, "text", ["owner"], "size bigint, node bigint, tokens array<bigint>, "
+                            "leads array<bigint>", _whole_sets)
+                  .join(broadcast_if_small(owners), ["owner", "node"], "left_semi").drop("owner"))
     kept = store(_with_partners(nodes, F.ceil(F.col("size") * PERCENT / 100)))
-    nodes = store(nodes.join(broadcast_if_small(kept), "node", "left_semi"))
-
-    within = store(_group_links(nodes))
-    between = _links_between_groups(nodes, connected_components(within))
-    same = (signed.where("size > 0").join(alike, ["id_1", "id_2"]).where("key <> node")
-            .select(F.col("key").alias("a"), F.col("node").alias("b")))
-    components = connected_components(within.unionByName(between).unionByName(same))
-    return (signed.select(F.col("key").alias(key), F.col("size").alias("n_shingles"))
-            .join(components.withColumnRenamed("node", key), key, "left")
-            .select(key, "n_shingles", F.coalesce("component", key).alias("component_id")))
+    near = store(nodes.join(broadcast_if_small(kept), "node", "left_semi"))
+    discard(nodes)
+
+    within = store(_group_links(near))
+    between = _links_between_groups(near, connected_components(within))
+    sets = signed.where("size > 0").select("key", "node")
+    same_key = (sets.join(sets.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
+                          .where("other < last"), "key").select(F.col("node").alias("a"), F.col("other").alias("b")))
+    labels = connected_components(within.unionByName(between).unionByName(same_key))
+    labelled = (signed.select("key", "size", "node").join(labels, "node", "left")
+                .withColumn("label", F.when(F.col("size") > 0, F.coalesce("component", "node"))))
+    first = labelled.where("label is not null").groupBy("label").agg(F.min("key").alias("first"))
+    return (labelled.join(first, "label", "left")
+            .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
+                    F.coalesce("first", "key").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -232,5 +249,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     keep = free_name(docs, "keep")
     first = store(near_duplicates(docs, text, key).where(F.col("component_id").eqNullSafe(F.col(key)))
                   .select(F.col(key).alias(keep)).distinct())
-    return (docs.join(broadcast_if_small(first), F.col(key).eqNullSafe(F.col(keep)), "left_semi")
-            .dropDuplicates([key]))
+    kept = docs.join(broadcast_if_small(first), F.col(key).eqNullSafe(F.col(keep)), "left_semi")
+    # Sorting out repeated rows moves all texts, so it is done only where there are any.
+    unique = docs.groupBy(key).count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates([key])
