@@ -112,27 +112,30 @@ def _with_partners(tokens: DataFrame, least: Column) -> DataFrame:
             .where(F.col("listed") - F.coalesce("alone", F.lit(0)) >= least).select("node"))
 
 
-def link_group(sets: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+def link_group(sets: np.ndarray, listed: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     """Return links that connect all sets of a group which links connect.
 
+    ``sets`` has the ``listed`` tokens of one set after another; tokens that no
+    other set can have may be left out of them but count in ``sizes``.
+
     A set that shares too little with the union of all others is never compared.
     Each linked set leaves the list of those still to be found, so copies cost
     one comparison each.
     """
     _, ids, counts = np.unique(sets, return_inverse=True, return_counts=True)
-    firsts = np.cumsum(sizes) - sizes
+    firsts = np.cumsum(listed) - listed
     shared = np.add.reduceat(counts[ids] > 1, firsts, dtype=np.int64)
     left = np.flatnonzero(shared >= least_shared(sizes))
     held = np.zeros(len(counts), bool)
     links: list[tuple[int, int]] = []
     while left.size > 1:
         waiting, left = [int(left[0])], left[1:]
-        flat = ids[gather_ranges(firsts[left], sizes[left])]
+        flat = ids[gather_ranges(firsts[left], listed[left])]
         while waiting and left.size:
             query = waiting.pop()
-            own = ids[firsts[query]:firsts[query] + sizes[query]]
+            own = ids[firsts[query]:firsts[query] + listed[query]]
             held[own] = True
-            common = np.add.reduceat(held[flat], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            common = np.add.reduceat(held[flat], np.cumsum(listed[left]) - listed[left], dtype=np.int64)
             held[own] = False
             near = 100 * common >= PERCENT * (sizes[query] + sizes[left] - common)
             if near.any():
@@ -140,42 +143,47 @@ def link_group(sets: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
                 links += [(query, other) for other in found]
                 waiting += found
                 left = left[~near]
-                flat = ids[gather_ranges(firsts[left], sizes[left])]
+                flat = ids[gather_ranges(firsts[left], listed[left])]
     return links
 
 
-def _group_links(nodes: DataFrame) -> DataFrame:
-    """Link nodes that have a smallest hash in common, in groups of bounded size."""
-    keys = nodes.select("node", "size", F.posexplode("leads").alias("grouping", "lead"))
-    parts = (keys.groupBy("grouping", "lead").agg(F.sum("size").alias("total"), F.count("*").alias("members"))
-             .where("members > 1")
-             .select("grouping", "lead", F.ceil(F.col("total") / GROUP_TOKENS).cast("int").alias("parts")))
-    members = (keys.join(parts, ["grouping", "lead"])
-               .select("node", F.xxhash64("lead", "grouping", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")))
-    rows = members.join(nodes.select("node", "tokens"), "node").select("group", "node", "tokens")
-
+def _link_rows(rows: DataFrame) -> DataFrame:
+    """Link the sets of each ``group``; ``rows`` has ``group``, ``node``, ``size`` and ``tokens``."""
     def link(batches):
-        group, names, sets = None, [], []
+        group, names, sizes, sets = None, [], [], []
 
         def finish():
             if len(names) > 1:
-                pairs = link_group(np.concatenate(sets), np.array([len(x) for x in sets]))
+                pairs = link_group(np.concatenate(sets), np.array([len(x) for x in sets]), np.array(sizes))
                 if pairs:
                     ends = np.array(names)[np.array(pairs)]
                     yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
         for batch in batches:
-            tokens = batch.column(2)
+            tokens = batch.column(3)
             flat, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy()
-            for i, (key, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            for i, (key, node, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
                 if key != group:
                     yield from finish()
-                    group, names, sets = key, [], []
+                    group, names, sizes, sets = key, [], [], []
                 names.append(node)
+                sizes.append(size)
                 sets.append(flat[offsets[i]:offsets[i + 1]].copy())
         yield from finish()
 
-    return rows.repartition("group").sortWithinPartitions("group", "node").mapInArrow(link, "a bigint, b bigint")
+    return (rows.select("group", "node", "size", "tokens").repartition("group")
+            .sortWithinPartitions("group", "node").mapInArrow(link, "a bigint, b bigint"))
+
+
+def _group_links(nodes: DataFrame) -> DataFrame:
+    """Link nodes that have a smallest hash in common, in groups of bounded size."""
+    keys = nodes.select("node", "size", F.posexplode("leads").alias("grouping", "lead"))
+    parts = (keys.groupBy("grouping", "lead").agg(F.sum("size").alias("total"), F.count("*").alias("members"))
+             .where("members > 1")
+             .select("grouping", "lead", F.ceil(F.col("total") / GROUP_TOKENS).cast("int").alias("parts")))
+    members = (keys.join(parts, ["grouping", "lead"])
+               .select("node", F.xxhash64("lead", "grouping", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")))
+    return _link_rows(members.join(nodes.select("node", "size", "tokens"), "node"))
 
 
 def _links_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -186,24 +194,23 @@ def _links_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     matrix = (rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                         F.count("*").alias("holders"))
               .where("low < high").select("token", "holders"))
+    least = F.ceil(F.col("size") * PERCENT / 100).cast("int")
     # Rare tokens first, so that passages found everywhere open no groups.
-    opened = store(rows.join(matrix, "token").groupBy("node", "size", "group")
+    opened = store(rows.join(matrix, "token").groupBy("node", "size")
                    .agg(F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("shared"))
-                   .where(F.size("shared") >= F.ceil(F.col("size") * PERCENT / 100))
-                   .select("node", "size", "group", F.col("shared.token").alias("shared")))
-    heads = opened.select("node", "size", "group", F.explode(F.slice(
-        "shared", F.lit(1), F.size("shared") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1)).alias("token"))
-    other = heads.toDF("other", "other_size", "other_group", "token")
-    pairs = (heads.join(other, "token")
-             .where((F.col("group") < F.col("other_group"))
-                    & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size")))
-             .select("node", "other").distinct())
-    common = F.size(F.array_intersect("shared", "other_shared"))
-    return (pairs.join(opened.select("node", "size", "shared"), "node")
-            .join(opened.select(F.col("node").alias("other"), F.col("size").alias("other_size"),
-                                F.col("shared").alias("other_shared")), "other")
-            .where(100 * common >= PERCENT * (F.col("size") + F.col("other_size") - common))
-            .select(F.col("node").alias("a"), F.col("other").alias("b")))
+                   .where(F.size("shared") >= least).select("node", "size", F.col("shared.token").alias("tokens")))
+    # Partners have one of these first tokens in common, so they are in one cluster.
+    heads = opened.select("node", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - least + 1)).alias("token"))
+    hubs = heads.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    clusters = connected_components(heads.join(hubs, "token").select("node", "hub").distinct(), "node", "hub")
+    members = store(opened.join(clusters, "node"))
+    parts = members.groupBy("component").agg(
+        F.ceil(F.sum(F.size("tokens")) / GROUP_TOKENS).cast("int").alias("parts"))
+    # A cluster too large for one task is cut into parts, and each two parts meet.
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return _link_rows(members.join(parts, "component")
+                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                      .withColumn("group", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other"))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
