@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from cepage.llm.blocks import map_texts
 from cepage.llm.textarrays import Texts, gather_ranges, hash_spans, mix
-from cepage.session import broadcast_if_small, discard, store
+from cepage.session import discard, store
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 64
 GRAMS = REPEAT_BYTES - GRAM_BYTES + 1
 FRAGMENT_WINDOWS = 1024
 SORT_BYTES = 4 << 20
+BROADCAST_ITEMS = 500_000
 
 _PLACE = np.uint64(0xFFFF)
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x165667B19E3779F9)]
@@ -210,6 +211,12 @@ def _find_repeats(batches):
     yield from finish(held)
 
 
+def _broadcast_lists(table: DataFrame, column: str) -> DataFrame:
+    """Mark a stored table for broadcasting if its lists have at most ``BROADCAST_ITEMS`` items in all."""
+    items = table.agg(F.sum(F.size(column))).first()[0] or 0
+    return F.broadcast(table) if items <= BROADCAST_ITEMS else table
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Find where the texts have windows of 200 bytes that occur anywhere else.
 
@@ -230,7 +237,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
               .agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at"))
               .groupBy("at.row").agg(F.collect_list(F.struct("key", "content", "copies", "at.start", "at.windows"))
                                      .alias("owned")))
-    pieces = (named.join(broadcast_if_small(store(owners), 100_000), "row")
+    pieces = (named.join(_broadcast_lists(store(owners), "owned"), "row")
               .dropDuplicates(["row"])
               .select(F.encode("text", "UTF-8").alias("bytes"), F.explode("owned").alias("part"))
               .select("part.key", "part.content", "part.copies", "part.windows",
@@ -262,7 +269,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     runs = store(repeated_spans(docs, text, key))
     joined = (docs.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"),
                           F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("bytes"))
-              .join(broadcast_if_small(runs), "row", "left").select("key", "bytes", "runs"))
+              .join(_broadcast_lists(runs, "runs"), "row", "left").select("key", "bytes", "runs"))
     key_type = docs.schema[key].dataType.simpleString()
 
     def cut(batches):
