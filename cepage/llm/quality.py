@@ -19,7 +19,8 @@ from cepage.llm.ngrams import BUCKETS, character_buckets, fixed_sample, row_sums
 from cepage.llm.textarrays import Texts, hash_spans, shingle_hashes, text_blocks, word_spans
 
 GRAM_BYTES = (2, 4)
-TRAINING_ROWS = 5000
+TRAINING_ROWS = 3000
+FIT_BLOCK = 1 << 20  # bytes of text looked at at a time while fitting
 CALIBRATION_PART = 5  # one training row in so many
 MIN_TEXTS = 3  # rarer n-grams are not learnt
 STEPS = 100
@@ -102,7 +103,7 @@ class QualityModel:
 def _shares(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return row, feature and share of each kind's n-grams in each text."""
     found = []
-    for texts in text_blocks(column):
+    for texts in text_blocks(column, FIT_BLOCK):
         kinds = []
         for width in GRAM_BYTES:
             grams = character_buckets(texts, width)
@@ -113,7 +114,8 @@ def _shares(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             keys, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
             at, buckets = np.divmod(keys, BUCKETS)
             sizes = np.bincount(at, counts, len(texts.starts))
-            found.append((at + texts.first_row, buckets + kind * BUCKETS, counts / sizes[at]))
+            found.append(((at + texts.first_row).astype(np.int32), (buckets + kind * BUCKETS).astype(np.int32),
+                          (counts / sizes[at]).astype(np.float32)))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -130,7 +132,10 @@ def fit_quality(column: pa.Array, good: np.ndarray, share: float) -> QualityMode
     rows, features, shares = _shares(column)
     common = np.bincount(features, minlength=kinds * BUCKETS)[features] >= MIN_TEXTS
     rows, features, shares = rows[common], features[common], shares[common]
-    used, numbers = np.unique(features, return_inverse=True)
+    used = np.flatnonzero(np.bincount(features, minlength=kinds * BUCKETS))
+    place = np.zeros(kinds * BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    numbers = place[features]
     # Rare n-grams have small shares; without a common scale they would never be learnt.
     scale = 1 / np.sqrt(np.bincount(numbers, shares**2) / len(column) + 1e-6)
     values = shares * scale[numbers]

@@ -21,8 +21,9 @@ from cepage.llm.textarrays import LOWER_CASE, Texts, hash_spans, shingle_hashes,
 
 GRAM_BYTES = 5
 COPY_WORDS = 5
-POSITIVE_ROWS = 4000
-UNLABELLED_ROWS = 8000
+POSITIVE_ROWS = 3000
+UNLABELLED_ROWS = 6000
+FIT_BLOCK = 1 << 20  # bytes of text looked at at a time while fitting
 FEATURES = 4000
 # How many standard deviations more often than chance a feature is in toxic texts.
 SURPRISE = 6.0
@@ -68,7 +69,7 @@ def _features(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarra
 def _document_counts(column: pa.Array) -> np.ndarray:
     """Count in how many texts each bucket occurs."""
     counts = np.zeros(BUCKETS)
-    for texts in text_blocks(column):
+    for texts in text_blocks(column, FIT_BLOCK):
         rows, buckets = _features(texts)
         counts += np.bincount(np.unique(rows * BUCKETS + buckets) % BUCKETS, minlength=BUCKETS)
     return counts
@@ -81,7 +82,7 @@ def _without_copies(column: pa.Array) -> pa.Array:
     like signs of its class.
     """
     signs = np.zeros(len(column), np.uint64)
-    for texts in text_blocks(column):
+    for texts in text_blocks(column, FIT_BLOCK):
         starts, ends, rows = word_spans(texts)
         hashes, first = shingle_hashes(hash_spans(texts.data, starts, ends), rows, COPY_WORDS)
         smallest = np.arange(texts.first_row, texts.first_row + len(texts.starts), dtype=np.uint64)
@@ -138,7 +139,7 @@ def fit_toxicity(positive: pa.Array, unlabelled: pa.Array, prior: float) -> Toxi
 
 
 def _present(model: ToxicityModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    found = [(texts.first_row + rows, features) for texts in text_blocks(column)
+    found = [(texts.first_row + rows, features) for texts in text_blocks(column, FIT_BLOCK)
              for rows, features in [model.present(texts)]]
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]), len(column)
 
