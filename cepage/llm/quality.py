@@ -20,7 +20,7 @@ from cepage.llm.textarrays import Texts, hash_spans, shingle_hashes, text_blocks
 
 GRAM_BYTES = (2, 4)
 TRAINING_ROWS = 3000
-FIT_BLOCK = 1 << 20  # bytes of text looked at at a time while fitting
+FIT_BLOCK = 1 << 18  # bytes of text looked at at a time while fitting
 CALIBRATION_PART = 5  # one training row in so many
 MIN_TEXTS = 3  # rarer n-grams are not learnt
 STEPS = 100

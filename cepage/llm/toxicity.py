@@ -21,9 +21,9 @@ from cepage.llm.textarrays import LOWER_CASE, Texts, hash_spans, shingle_hashes,
 
 GRAM_BYTES = 5
 COPY_WORDS = 5
-POSITIVE_ROWS = 3000
-UNLABELLED_ROWS = 6000
-FIT_BLOCK = 1 << 20  # bytes of text looked at at a time while fitting
+POSITIVE_ROWS = 2000
+UNLABELLED_ROWS = 4000
+FIT_BLOCK = 1 << 18  # bytes of text looked at at a time while fitting
 FEATURES = 4000
 # How many standard deviations more often than chance a feature is in toxic texts.
 SURPRISE = 6.0
