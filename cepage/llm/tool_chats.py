@@ -51,8 +51,9 @@ def check_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
-    """Return ``conv_id``, ``call_id``, ``place`` and ``depth`` of every call that can be ordered.
+    """Return ``conv_id``, ``call_id``, ``place``, ``done`` and ``depth`` of every call that can be ordered.
 
+    ``answered`` is the turn of a call's last result, and ``done`` its place.
     Sorting by place and depth puts each call after those whose results it uses.
     Calls are settled in turns, first those that need nothing; calls that wait
     for each other are left out.  References to unknown calls are ignored.
@@ -61,19 +62,20 @@ def order_calls(calls: DataFrame) -> DataFrame:
         F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
         .join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
     needs = store(needs)
-    own = calls.select("conv_id", "call_id", "turn")
+    own = calls.select("conv_id", "call_id", "turn", F.coalesce("answered", "turn").alias("answered"))
     settled = store(own.join(needs, ["conv_id", "call_id"], "left_anti")
-                    .select("conv_id", "call_id", F.col("turn").alias("place"), F.lit(0).alias("depth")))
+                    .select("conv_id", "call_id", F.col("turn").alias("place"),
+                            F.greatest("turn", "answered").alias("done"), F.lit(0).alias("depth")))
     while True:
         ready = (needs.join(settled.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
                  .groupBy("conv_id", "call_id")
-                 .agg(F.max("place").alias("place"), F.max("depth").alias("depth"),
+                 .agg(F.max("done").alias("place"), F.max("depth").alias("depth"),
                       F.bool_and(F.col("place").isNotNull()).alias("ready"))
                  .where("ready").join(settled.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
                  .join(own, ["conv_id", "call_id"])
                  # A call and its result take two steps.
                  .select("conv_id", "call_id", F.greatest("place", "turn").alias("place"),
-                         (F.col("depth") + 2).alias("depth")))
+                         F.greatest("place", "turn", "answered").alias("done"), (F.col("depth") + 2).alias("depth")))
         ready = store(ready)
         if ready.isEmpty():
             discard(ready)
@@ -98,14 +100,13 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     messages = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments")
     is_call = F.col("tool").isNotNull() & F.col("call_id").isNotNull()
-    calls = store(messages.where(is_call).groupBy("conv_id", "call_id")
-                  .agg(F.min(F.struct("turn", "role", "text", "tool", "arguments")).alias("first"))
-                  .select("conv_id", "call_id", "first.*"))
     is_result = F.coalesce(~is_call, F.lit(True)) & F.col("role").eqNullSafe("tool")
     results = messages.where(is_result)
-    answered = results.select("conv_id", "call_id").distinct().withColumn("answered", F.lit(True))
+    answers = results.groupBy("conv_id", "call_id").agg(F.max("turn").alias("answered"))
+    calls = store(messages.where(is_call).groupBy("conv_id", "call_id")
+                  .agg(F.min(F.struct("turn", "role", "text", "tool", "arguments")).alias("first"))
+                  .select("conv_id", "call_id", "first.*").join(answers, ["conv_id", "call_id"], "left"))
     linked = store(check_arguments(calls, tools).join(order_calls(calls), ["conv_id", "call_id"], "left")
-                   .join(answered, ["conv_id", "call_id"], "left")
                    .withColumn("problem", F.coalesce("problem", F.when(F.col("place").isNull(), "calls wait for each other")
                                                      .when(F.col("answered").isNull(), "no result"))))
     made = linked.select(
