@@ -1,10 +1,9 @@
 """Class-level operators: frequencies, the frequent-class filter, class lists.
 
-Class sizes are computed with a map-side partial aggregate (``groupBy``) and
-joined back, never with a window partitioned by the label: such a window puts
-every row of a class in one task, and one class may hold a large share of
-all rows.  The class table is small; adaptive execution broadcasts it at run
-time once its real size is known.
+Class sizes are computed first, with a map-side partial aggregate, and stored.
+A small class table is then broadcast, so rows are counted or filtered while they
+are read and never shuffled by class: one class may hold a large share of all
+rows.  A table of very many classes is joined by shuffling.
 """
 
 from __future__ import annotations
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cepage.functions.positions import with_global_position
+from cepage.session import broadcast_if_small, store
 
-# The classic fixed threshold: classes with more than 3000 rows.
-FIXED_CLASS_THRESHOLD = 3000
-# Jobs with no explicit threshold keep classes holding more than this share of
-# all rows, so the filter means the same at every table size.
-DEFAULT_CLASS_SHARE = 0.03
+# A class needs more than this many rows, whatever the size of the table.  The
+# classic setup on a full review table uses 3000.
+CLASS_THRESHOLD = 180
 
 
 def class_counts(df: DataFrame, label: str, out: str = "frequency") -> DataFrame:
@@ -28,48 +26,35 @@ def class_counts(df: DataFrame, label: str, out: str = "frequency") -> DataFrame
 
 def class_frequency(df: DataFrame, label: str, out: str = "frequency") -> DataFrame:
     """Add to every row the number of rows sharing its exact label; null gets 0."""
-    counts = class_counts(df, label, out)
+    counts = broadcast_if_small(store(class_counts(df, label, out)))
     return (df.join(counts, on=label, how="left")
             .select(*df.columns, F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out)))
 
 
-def frequent_class_table(df: DataFrame, label: str, threshold: float | None = None,
-                         share: float = DEFAULT_CLASS_SHARE, out: str = "frequency") -> DataFrame:
-    """Labels whose row count is strictly above the threshold.
-
-    ``threshold`` is a row count; when None it is ``share`` times the table's
-    row count (nulls included), computed from the small class table.
-    """
-    if threshold is not None:
-        return class_counts(df, label, out).where(F.col(out) > F.lit(threshold))
-    all_counts = df.groupBy(label).agg(F.count(F.lit(1)).alias(out))
-    total = F.sum(out).over(Window.partitionBy())
-    return (all_counts.withColumn("_limit", total * F.lit(share))
-            .where(F.col(label).isNotNull() & (F.col(out) > F.col("_limit")))
-            .drop("_limit"))
+def frequent_class_table(df: DataFrame, label: str, threshold: float = CLASS_THRESHOLD,
+                         out: str = "frequency") -> DataFrame:
+    """Labels with strictly more than ``threshold`` rows."""
+    return class_counts(df, label, out).where(F.col(out) > F.lit(threshold))
 
 
-def keep_frequent_classes(df: DataFrame, label: str, threshold: float | None = None,
-                          share: float = DEFAULT_CLASS_SHARE, out: str = "frequency") -> DataFrame:
+def keep_frequent_classes(df: DataFrame, label: str, threshold: float = CLASS_THRESHOLD, out: str = "frequency") -> DataFrame:
     """Keep rows whose label has more than ``threshold`` rows; adds ``out``.
 
     Counting happens before any cleaning, so every row, nulls elsewhere
     included, counts towards its class.
     """
-    kept = frequent_class_table(df, label, threshold, share, out)
+    kept = broadcast_if_small(store(frequent_class_table(df, label, threshold, out)))
     return df.join(kept, on=label, how="inner").select(*df.columns, out)
 
 
-def distinct_classes(df: DataFrame, label: str, threshold: float | None = None,
-                     share: float = DEFAULT_CLASS_SHARE) -> DataFrame:
+def distinct_classes(df: DataFrame, label: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """The labels that pass the class threshold."""
-    return frequent_class_table(df, label, threshold, share).select(label)
+    return frequent_class_table(df, label, threshold).select(label)
 
 
-def count_classes(df: DataFrame, label: str, threshold: float | None = None,
-                  share: float = DEFAULT_CLASS_SHARE, out: str = "n_classes") -> DataFrame:
+def count_classes(df: DataFrame, label: str, threshold: float = CLASS_THRESHOLD, out: str = "n_classes") -> DataFrame:
     """One row: how many labels pass the class threshold."""
-    return frequent_class_table(df, label, threshold, share).agg(F.count(F.lit(1)).alias(out))
+    return frequent_class_table(df, label, threshold).agg(F.count(F.lit(1)).alias(out))
 
 
 def sort_by_frequency(df: DataFrame, label: str, tie_keys: list[str],
@@ -79,14 +64,13 @@ def sort_by_frequency(df: DataFrame, label: str, tie_keys: list[str],
     return with_global_position(class_frequency(df, label, freq), order, out)
 
 
-def preview_classes(df: DataFrame, label: str, threshold: float | None = None,
-                    share: float = DEFAULT_CLASS_SHARE, n: int = 20) -> DataFrame:
+def preview_classes(df: DataFrame, label: str, threshold: float = CLASS_THRESHOLD, n: int = 20) -> DataFrame:
     """The first ``n`` kept labels by frequency, with a 1-based position.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n and a merge of at
     most ``n`` rows per partition.
     """
-    kept = frequent_class_table(df, label, threshold, share)
+    kept = frequent_class_table(df, label, threshold)
     top = kept.orderBy(F.col("frequency").desc(), F.col(label).asc()).limit(n)
     w = Window.orderBy(F.col("frequency").desc(), F.col(label).asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), label, "frequency")

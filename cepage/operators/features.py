@@ -22,16 +22,6 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SPARSE_PARTS = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-MAX_VOCABULARY = 1 << 20
 
 
 def sparse_parts(vector: Column, keep_stored_zeros: bool = False) -> Column:
@@ -40,8 +30,7 @@ def sparse_parts(vector: Column, keep_stored_zeros: bool = False) -> Column:
     Dense vectors list their non-zero slots.  Sparse vectors list their
     stored slots, minus explicit zeros unless ``keep_stored_zeros``.
     """
-    parts = F.from_json(F.to_json(F.struct(vector.alias("v"))), T.StructType([T.StructField("v", SPARSE_PARTS)]))
-    v = parts["v"]
+    v = F.unwrap_udt(vector)
     dense_pairs = F.filter(F.transform(v["values"], lambda x, i: F.struct(i.alias("i"), x.alias("x"))),
                            lambda s: s["x"] != 0)
     sparse_pairs = F.arrays_zip(v["indices"].alias("i"), v["values"].alias("x"))
@@ -76,11 +65,8 @@ def build_vocabulary(df: DataFrame, tokens: str, size: int = 4000, min_df: int |
 
 
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
-    """The vocabulary's terms in index order (at most ``MAX_VOCABULARY``)."""
-    rows = vocab.orderBy("term_index").select("term").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} terms")
-    return [r["term"] for r in rows]
+    """The vocabulary's terms in index order."""
+    return [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
 
 
 def count_vectorizer(vocab: DataFrame, tokens: str, out: str, min_tf: float = 1.0) -> CountVectorizerModel:

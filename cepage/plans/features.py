@@ -42,7 +42,7 @@ def review_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     return _checkpointed(prepared)
 
 
-def prepared_rows(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def prepared_rows(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Prepared reviews (see ``prepared_reviews``), checkpointed."""
     return _checkpointed(prepared_reviews(read_table(spark, source_dir, REVIEWS), threshold))
 
@@ -58,7 +58,7 @@ SELECT country, count(*)::BIGINT AS frequency,
 FROM wine_reviews WHERE country IS NOT NULL GROUP BY country"""
 
 
-def index_label(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def index_label(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Each kept variety with its row count and frequency-ordered index."""
     kept = classes.keep_frequent_classes(read_table(spark, source_dir, REVIEWS), LABEL, threshold)
     return classes.index_by_frequency(kept, LABEL, "variety_index")
@@ -68,7 +68,7 @@ INDEX_LABEL_SQL = f"""
 SELECT variety, count(*)::BIGINT AS frequency,
        (row_number() OVER (ORDER BY count(*) DESC, variety) - 1)::DOUBLE AS variety_index
 FROM wine_reviews WHERE variety IS NOT NULL GROUP BY variety
-HAVING count(*) > (SELECT {classes.DEFAULT_CLASS_SHARE} * count(*) FROM wine_reviews)"""
+HAVING count(*) > {classes.CLASS_THRESHOLD}"""
 
 
 def build_vocabulary(spark: SparkSession, source_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -132,7 +132,8 @@ def tf_idf(spark: SparkSession, source_dir: str, size: int = VOCABULARY_SIZE) ->
 def word2vec_model(corpus: DataFrame, tokens: str = "stemmed", size: int = WORD2VEC_SIZE,
                    seed: int = WORD2VEC_SEED):
     """Skip-gram word vectors: window 5, words seen at least 5 times, one pass."""
-    return Word2Vec(vectorSize=size, windowSize=5, minCount=5, maxIter=1, seed=seed,
+    parallel = corpus.sparkSession.sparkContext.defaultParallelism
+    return Word2Vec(vectorSize=size, windowSize=5, minCount=5, maxIter=1, seed=seed, numPartitions=parallel,
                     inputCol=tokens, outputCol="_w2v_sum").fit(corpus)
 
 
@@ -182,11 +183,11 @@ def fit_text_features(prepared: DataFrame, size: int = VOCABULARY_SIZE, text_fea
     return idf.transform(counter.transform(country.transform(prepared))).drop("counts_vec")
 
 
-def extract_features(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def extract_features(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Prepared rows with country index and TF-IDF indices and values."""
     prepared = prepared_rows(spark, source_dir, threshold)
     feats = fit_text_features(prepared)
-    parts = features.sparse_parts(F.col("text_vec"))
+    parts = features.sparse_parts(F.col("text_vec"), keep_stored_zeros=True)
     return feats.select("review_id", "loaded_at", LABEL, "country_index", parts["indices"].alias("indices"),
                         parts["values"].alias("values"))
 
@@ -196,7 +197,7 @@ def assembled_features(prepared: DataFrame, text_features: str = "tfidf") -> Dat
     return features.assemble(feats, ["text_vec", "country_index", "points"], "features")
 
 
-def assemble_features(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def assemble_features(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """TF-IDF, country index and points as one sparse feature vector per prepared row."""
     assembled = assembled_features(prepared_rows(spark, source_dir, threshold))
     parts = features.sparse_parts(F.col("features"))
@@ -204,7 +205,7 @@ def assemble_features(spark: SparkSession, source_dir: str, threshold: float | N
                             parts["indices"].alias("indices"), parts["values"].alias("values"))
 
 
-def review_features(spark: SparkSession, source_dir: str, threshold: float | None = None,
+def review_features(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                     text_features: str = "tfidf", k: int = PCA_COMPONENTS) -> DataFrame:
     """Prepared rows with the classifiers' model input ``pca`` (a vector), checkpointed.
 
@@ -233,7 +234,7 @@ def review_features(spark: SparkSession, source_dir: str, threshold: float | Non
         F.monotonically_increasing_id().alias("row_id"), "review_id", "loaded_at", LABEL, "pca"))
 
 
-def build_review_features(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def build_review_features(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Prepared rows reduced to 500 principal components of TF-IDF, country index and points."""
     feats = review_features(spark, source_dir, threshold)
     return feats.select("review_id", "loaded_at", LABEL, features.to_array("pca").alias("pca"))

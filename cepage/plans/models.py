@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cepage.functions.keys import fold_of, split_side
 from cepage.operators import bayes, classes, ensemble, features, metrics
 from cepage.operators import models as m
-from cepage.plans.features import prepared_rows, review_features
+from cepage.plans.features import index_label, prepared_rows, review_features
 from cepage.plans.reviews import LABEL
 from cepage.sources import read_table
 
@@ -36,11 +36,13 @@ class ModelInput:
         self.test = frame.where(F.col("split") == "test")
 
 
-def model_input(spark: SparkSession, source_dir: str, threshold: float | None = None,
+def model_input(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                 text_features: str = "tfidf") -> ModelInput:
+    label_table = index_label(spark, source_dir, threshold)
+    labels = [r[LABEL] for r in label_table.orderBy("variety_index").select(LABEL).collect()]
+    if not labels:
+        raise ValueError(f"no {LABEL} has more than {threshold} rows; pass a lower threshold")
     feats = review_features(spark, source_dir, threshold, text_features)
-    label_table = classes.index_by_frequency(feats, LABEL, "label_index")
-    labels = [r[LABEL] for r in label_table.orderBy("label_index").select(LABEL).collect()]
     frame = (feats.withColumn("label_index", bayes.decode_index(F.col(LABEL), labels))
              .withColumn("split", split_side(F.col("review_id")))
              .withColumn("fold", fold_of(F.col("review_id"), FOLDS)))
@@ -49,62 +51,62 @@ def model_input(spark: SparkSession, source_dir: str, threshold: float | None =
     return data
 
 
-def fitted_indexer(train: DataFrame, max_bins: int | None = None, max_categories: int = 20):
-    """VectorIndexer fitted on train; fails when a categorical slot has more values than ``max_bins``."""
-    model = VectorIndexer(inputCol="pca", outputCol="features_ix", maxCategories=max_categories).fit(train)
+def fitted_indexer(rows: DataFrame, max_bins: int | None = None, max_categories: int = 20):
+    """VectorIndexer fitted on all rows to be scored; fails when a categorical slot has more values than ``max_bins``."""
+    model = VectorIndexer(inputCol="pca", outputCol="features_ix", maxCategories=max_categories).fit(rows)
     widest = max((len(v) for v in model.categoryMaps.values()), default=0)
     if max_bins is not None and widest > max_bins:
         raise ValueError(f"a categorical slot has {widest} values, more than maxBins={max_bins}")
     return model
 
 
-def model_pipeline(name: str, train: DataFrame, **params) -> Pipeline:
+def model_pipeline(name: str, rows: DataFrame, **params) -> Pipeline:
     if name == "naive_bayes":
         return m.pipeline(name, "pca", **params)
     max_bins = params.get("maxBins", 32) if name in ("decision_tree", "random_forest") else None
-    return Pipeline(stages=[fitted_indexer(train, max_bins), m.estimator(name, **params)])
+    return Pipeline(stages=[fitted_indexer(rows, max_bins), m.estimator(name, **params)])
 
 
 def _predictions(data: ModelInput, name: str, **params) -> DataFrame:
-    model = model_pipeline(name, data.train, **params).fit(data.train)
+    model = model_pipeline(name, data.frame, **params).fit(data.train)
     scored = m.score(model, data.test, data.labels)
     return scored.select("review_id", LABEL, F.col("predicted_label").alias("predicted_variety"), "probability")
 
 
-def logistic_regression_model(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def logistic_regression_model(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Test reviews scored by multinomial logistic regression on the PCA features."""
     return _predictions(model_input(spark, source_dir, threshold), "logistic_regression")
 
 
-def train_variety_classifier(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def train_variety_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """The whole path end to end: raw reviews to logistic-regression predictions on the test side."""
     return logistic_regression_model(spark, source_dir, threshold)
 
 
-def decision_tree_model(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def decision_tree_model(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Test reviews scored by a depth-5 Gini decision tree."""
     return _predictions(model_input(spark, source_dir, threshold), "decision_tree")
 
 
-def random_forest_model(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def random_forest_model(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Test reviews scored by a 20-tree random forest."""
     return _predictions(model_input(spark, source_dir, threshold), "random_forest")
 
 
-def hashed_feature_classifier(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def hashed_feature_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Logistic regression on PCA of IDF-weighted hashed term counts."""
     return _predictions(model_input(spark, source_dir, threshold, "hashed"), "logistic_regression")
 
 
 def word2vec_feature_classifier(spark: SparkSession, source_dir: str,
-                                threshold: float | None = None) -> DataFrame:
+                                threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Logistic regression on PCA of mean word vectors."""
     return _predictions(model_input(spark, source_dir, threshold, "word2vec"), "logistic_regression")
 
 
 def _tune(data: ModelInput, name: str, axes: dict) -> tuple:
     m.require_classes_in_folds(data.train, "label_index", "fold", FOLDS)
-    pipe = model_pipeline(name, data.train)
+    pipe = model_pipeline(name, data.frame)
     clf = pipe.getStages()[-1]
     grid = m.grid(clf, axes)
     cv = m.cross_validate(pipe, grid, data.train, "fold", FOLDS)
@@ -121,7 +123,7 @@ def _grid_table(spark: SparkSession, cv, grid, clf, axes: dict, columns: dict) -
     return spark.createDataFrame(rows, schema)
 
 
-def tune_logistic_regression(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def tune_logistic_regression(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each logistic-regression grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
     cv, grid, clf = _tune(data, "logistic_regression", LR_GRID)
@@ -129,7 +131,7 @@ def tune_logistic_regression(spark: SparkSession, source_dir: str, threshold: fl
                        {"reg_param": "double", "elastic_net_param": "double", "max_iter": "int"})
 
 
-def tune_decision_tree(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def tune_decision_tree(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each decision-tree grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
     cv, grid, clf = _tune(data, "decision_tree", TREE_GRID)
@@ -137,7 +139,7 @@ def tune_decision_tree(spark: SparkSession, source_dir: str, threshold: float |
                        {"max_depth": "int", "impurity": "string", "max_bins": "int"})
 
 
-def tune_random_forest(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def tune_random_forest(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each random-forest grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
     cv, grid, clf = _tune(data, "random_forest", TREE_GRID)
@@ -150,7 +152,7 @@ def _accuracy(model, df: DataFrame) -> float:
     return scored.agg(F.avg(metrics.correct("label_index"))).collect()[0][0]
 
 
-def score_best_model(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def score_best_model(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Each tuned winner's settings, test accuracy and error, and train error."""
     data = model_input(spark, source_dir, threshold)
     rows = []
@@ -181,7 +183,7 @@ REPORT_COLUMNS = ("model", "variant", "accuracy", "weighted_precision", "weighte
                   "train_error", "test_error")
 
 
-def variety_model_report(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def variety_model_report(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Base and tuned metrics of the four classifiers (naive Bayes untuned): seven rows.
 
     Each model's figures come from one aggregate over its scored rows and are
@@ -191,7 +193,7 @@ def variety_model_report(spark: SparkSession, source_dir: str, threshold: float
     data = model_input(spark, source_dir, threshold)
     rows = []
     for name in m.MODEL_ORDER:
-        base = model_pipeline(name, data.train).fit(data.train)
+        base = model_pipeline(name, data.frame).fit(data.train)
         rows.extend(_report_rows(base, data, name, "base").collect())
     for name, axes in (("logistic_regression", LR_GRID), ("decision_tree", TREE_GRID),
                        ("random_forest", TREE_GRID)):
@@ -201,13 +203,13 @@ def variety_model_report(spark: SparkSession, source_dir: str, threshold: float
     return spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in rows], schema)
 
 
-def ensemble_variety_classifier(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def ensemble_variety_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Each test review answered by the most confident of three base models."""
     data = model_input(spark, source_dir, threshold)
     members = ["logistic_regression", "decision_tree", "random_forest"]
     scored = None
     for name in members:
-        model = model_pipeline(name, data.train).fit(data.train)
+        model = model_pipeline(name, data.frame).fit(data.train)
         s = (m.score(model, data.test, data.labels)
              .select("row_id", "review_id", LABEL, "probability", "prediction", "predicted_label")
              .withColumn("model", F.lit(name)))
@@ -218,12 +220,12 @@ def ensemble_variety_classifier(spark: SparkSession, source_dir: str, threshold:
                        F.col("model").alias("chosen_model"), "confidence")
 
 
-def _nb_rows(spark: SparkSession, source_dir: str, threshold: float | None) -> DataFrame:
+def _nb_rows(spark: SparkSession, source_dir: str, threshold: float) -> DataFrame:
     prepared = prepared_rows(spark, source_dir, threshold)
     return prepared.withColumn("split", split_side(F.col("review_id")))
 
 
-def naive_bayes_model(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def naive_bayes_model(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Log priors and log likelihoods of multinomial naive Bayes on train-side term counts."""
     train = _nb_rows(spark, source_dir, threshold).where(F.col("split") == "train")
     vocab = features.build_vocabulary(train, "stemmed", 4000)
@@ -231,7 +233,7 @@ def naive_bayes_model(spark: SparkSession, source_dir: str, threshold: float | N
     return params.select(LABEL, "term", "log_prior", "log_likelihood")
 
 
-def naive_bayes_predict(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def naive_bayes_predict(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Test-side reviews scored by naive Bayes on term counts."""
     rows = _nb_rows(spark, source_dir, threshold)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
@@ -240,7 +242,7 @@ def naive_bayes_predict(spark: SparkSession, source_dir: str, threshold: float |
                          F.col("predicted_label").alias("predicted_variety"))
 
 
-def cross_validate_naive_bayes(spark: SparkSession, source_dir: str, threshold: float | None = None,
+def cross_validate_naive_bayes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                                grid: tuple = NB_SMOOTHING_GRID) -> DataFrame:
     """Mean 3-fold accuracy of naive Bayes for each smoothing value; the best is marked."""
     rows = _nb_rows(spark, source_dir, threshold).where(F.col("split") == "train") \

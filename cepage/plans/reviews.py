@@ -5,9 +5,8 @@ Where a job's result can be stated in SQL, a DuckDB statement over the same
 tables (registered as views under their table names) sits beside it as a
 ``*_SQL`` constant; the tests compare the two.
 
-Class filters default to a share of the table (a class must hold more than
-3% of all rows) so that they mean the same at every table size; pass
-``threshold=3000`` for the classic fixed row count.
+Class filters keep varieties with more rows than a fixed threshold; pass
+``threshold=3000`` for the classic setup on a full review table.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ SQL_FILTERED = "list_filter(" + SQL_TOKENS + ", lambda x: NOT list_contains(" +
 SQL_KEPT_CLASSES = f"""
     SELECT variety, count(*) AS frequency FROM wine_reviews
     WHERE variety IS NOT NULL GROUP BY variety
-    HAVING count(*) > (SELECT {classes.DEFAULT_CLASS_SHARE} * count(*) FROM wine_reviews)"""
+    HAVING count(*) > {classes.CLASS_THRESHOLD}"""
 
 
 def _reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ FROM wine_reviews r LEFT JOIN (SELECT variety, count(*) AS n FROM wine_reviews
                                WHERE variety IS NOT NULL GROUP BY variety) c USING (variety)"""
 
 
-def keep_frequent_classes(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def keep_frequent_classes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Reviews of varieties with more rows than the threshold, all columns plus frequency."""
     df = _reviews(spark, source_dir)
     kept = classes.keep_frequent_classes(df, LABEL, threshold)
@@ -113,7 +112,7 @@ SELECT row_number() OVER (ORDER BY frequency DESC, variety ASC NULLS LAST, revie
 FROM ({CLASS_FREQUENCY_SQL})"""
 
 
-def distinct_classes(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def distinct_classes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """The varieties that pass the class threshold."""
     return classes.distinct_classes(_reviews(spark, source_dir), LABEL, threshold)
 
@@ -121,7 +120,7 @@ def distinct_classes(spark: SparkSession, source_dir: str, threshold: float | No
 DISTINCT_CLASSES_SQL = f"SELECT variety FROM ({SQL_KEPT_CLASSES})"
 
 
-def count_classes(spark: SparkSession, source_dir: str, threshold: float | None = None) -> DataFrame:
+def count_classes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """How many varieties pass the class threshold."""
     return classes.count_classes(_reviews(spark, source_dir), LABEL, threshold)
 
@@ -129,7 +128,7 @@ def count_classes(spark: SparkSession, source_dir: str, threshold: float | None
 COUNT_CLASSES_SQL = f"SELECT count(*)::BIGINT AS n_classes FROM ({SQL_KEPT_CLASSES})"
 
 
-def preview_top_classes(spark: SparkSession, source_dir: str, threshold: float | None = None,
+def preview_top_classes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                         n: int = 20) -> DataFrame:
     """The first n kept varieties by row count, with their position."""
     return classes.preview_classes(_reviews(spark, source_dir), LABEL, threshold, n=n)
@@ -286,7 +285,7 @@ def corpus_stem_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     return text.corpus_stem_dictionary(filtered, "filtered")
 
 
-def prepared_reviews(df: DataFrame, threshold: float | None = None, stem: bool = True) -> DataFrame:
+def prepared_reviews(df: DataFrame, threshold: float = classes.CLASS_THRESHOLD, stem: bool = True) -> DataFrame:
     """The whole preparation path on a review DataFrame.
 
     Keeps frequent varieties (counted on the whole input), drops unused
@@ -303,7 +302,7 @@ def prepared_reviews(df: DataFrame, threshold: float | None = None, stem: bool =
                            "reviewed_at", "loaded_at", "tokens", "filtered", "stemmed")
 
 
-def prepare_review_corpus(spark: SparkSession, source_dir: str, threshold: float | None = None,
+def prepare_review_corpus(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                           token_view: str = "review_tokens", stem_view: str = "review_stems") -> DataFrame:
     """Prepared reviews; the token and stem stages are published as views."""
     prepared = prepared_reviews(_reviews(spark, source_dir), threshold)

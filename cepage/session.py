@@ -93,6 +93,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file and not a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
+
+
 def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a stored table of short rows for broadcasting if it has at most ``rows`` rows.
 
