@@ -149,7 +149,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     """Fit on at most ``POSITIVE_ROWS`` toxic and ``UNLABELLED_ROWS`` other documents.
 
     ``usable`` is a condition on ``key`` for rows that may be learnt from.  The
-    share of toxic texts comes from all usable labels.
+    share of toxic texts comes from all usable labels.  The sample is fitted in a
+    task, so that only the weights reach the driver.
     """
     usable = F.lit(True) if usable is None else usable
     known = labels.where(usable & F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
@@ -159,10 +160,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     # Both lists are small by their limits, so they can go to every task.
     wanted = (toxic.withColumn("_toxic", F.lit(True))
               .unionByName(others.withColumn("_toxic", F.lit(False))).distinct())
-    sample = docs.select(key, text).join(F.broadcast(wanted), key).select("_toxic", text).toArrow()
-    flags = sample.column(0).combine_chunks()
-    texts = sample.column(1).combine_chunks()
-    return fit_toxicity(texts.filter(flags), texts.filter(pc.invert(flags)), share)
+
+    def fit(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        flags, texts = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        model = fit_toxicity(texts.filter(flags), texts.filter(pc.invert(flags)), share)
+        buckets = np.flatnonzero(model.numbers)
+        yield pa.record_batch([np.append(0, buckets), np.append(model.weights[0], model.weights[model.numbers[buckets]])],
+                              names=["bucket", "weight"])
+
+    fitted = (docs.select(key, text).join(F.broadcast(wanted), key).repartition(1).sortWithinPartitions(key, "_toxic")
+              .select("_toxic", text)
+              .mapInArrow(fit, "bucket bigint, weight double").toArrow())
+    if not fitted.num_rows:
+        return fit_toxicity(pa.array([], "string"), pa.array([], "string"), share)
+    # Bucket 0 is never a feature and carries the bias.
+    buckets, weights = (column.to_numpy() for column in fitted.columns)
+    numbers = np.zeros(BUCKETS, np.int32)
+    numbers[buckets[1:]] = np.arange(1, len(buckets))
+    return ToxicityModel(numbers, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -207,6 +207,20 @@ def test_toxicity_on_unseen_texts():
     assert toxicity.fit_toxicity(texts.slice(0, 0), texts, 0.0).score(next(text_blocks(texts))).max() < 0.5
 
 
+def test_toxic_documents_go(spark):
+    marked = np.arange(600) % 5 == 0
+    rows = [*enumerate(made_up_texts(600, marked, 3).to_pylist()), (600, None), (601, ""), (None, "a b")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(marked[i])) for i in range(300)] + [(600, None)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels)).collect()
+    ids = {row.doc_id for row in kept}
+    assert {600, 601, None} <= ids
+    assert sum((i in ids) != marked[i] for i in range(600)) > 590
+    empty = toxicity.train_toxicity(docs.limit(0), labels.limit(0))
+    assert toxicity.drop_toxic(docs, empty).count() == len(rows)
+    assert toxicity.drop_toxic(docs.limit(0), empty).count() == 0
+
+
 def test_quality_on_unseen_texts():
     marked = np.arange(600) % 3 == 0
     texts = made_up_texts(600, marked, 4)
