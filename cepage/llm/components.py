@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     over the label of its label, so long chains take few turns.  Nodes without
     edges are not returned.
     """
-    links = edges.select(F.col(left).alias("node"), F.col(right).alias("other")).where("node <> other")
-    links = store(links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct())
+    # Both directions come from one pass, as the edges may be costly to find.
+    ends = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ((left, right), (right, left))])
+    links = store(edges.where(F.col(left) != F.col(right)).select(F.inline(ends)).distinct())
     labels = store(links.groupBy("node").agg(F.least(F.min("node"), F.min("other")).alias("component")))
     while True:
         offered = (links.join(labels.withColumnRenamed("node", "other"), "other")

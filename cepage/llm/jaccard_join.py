@@ -113,7 +113,7 @@ def _with_partners(tokens: DataFrame, least: Column) -> DataFrame:
 
 
 def link_group(sets: np.ndarray, listed: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Return links that connect all sets of a group which links connect.
+    """Connect all sets of a group which links connect, each to the first of them.
 
     ``sets`` has the ``listed`` tokens of one set after another; tokens that no
     other set can have may be left out of them but count in ``sizes``.
@@ -129,7 +129,8 @@ def link_group(sets: np.ndarray, listed: np.ndarray, sizes: np.ndarray) -> list[
     held = np.zeros(len(counts), bool)
     links: list[tuple[int, int]] = []
     while left.size > 1:
-        waiting, left = [int(left[0])], left[1:]
+        root, left = int(left[0]), left[1:]
+        waiting = [root]
         flat = ids[gather_ranges(firsts[left], listed[left])]
         while waiting and left.size:
             query = waiting.pop()
@@ -140,7 +141,7 @@ def link_group(sets: np.ndarray, listed: np.ndarray, sizes: np.ndarray) -> list[
             near = 100 * common >= PERCENT * (sizes[query] + sizes[left] - common)
             if near.any():
                 found = left[near].tolist()
-                links += [(query, other) for other in found]
+                links += [(root, other) for other in found]
                 waiting += found
                 left = left[~near]
                 flat = ids[gather_ranges(firsts[left], listed[left])]
@@ -238,11 +239,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     discard(nodes)
 
     within = store(_group_links(near))
-    between = _links_between_groups(near, connected_components(within))
+    groups = connected_components(within)
+    between = _links_between_groups(near, groups)
     sets = signed.where("size > 0").select("key", "node")
     same_key = (sets.join(sets.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
                           .where("other < last"), "key").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    labels = connected_components(within.unionByName(between).unionByName(same_key))
+    grouped = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    labels = connected_components(grouped.unionByName(between).unionByName(same_key))
     labelled = (signed.select("key", "size", "node").join(labels, "node", "left")
                 .withColumn("label", F.when(F.col("size") > 0, F.coalesce("component", "node"))))
     first = labelled.where("label is not null").groupBy("label").agg(F.min("key").alias("first"))
