@@ -58,8 +58,10 @@ def document_secrets(spark: SparkSession, source_dir: str, ledger_path: str | No
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = {f"n_{rule.kind}": F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long")
-              for rule in RULES[:BASE_RULES]}
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = {f"n_{rule.kind}": count(rule.kind) for rule in RULES[:BASE_RULES]}
     base = F.filter("spans", lambda s: s["rule"] <= BASE_RULES)
     return found.withColumns(counts).select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                                             listed(F.col("spans")).alias("spans"))

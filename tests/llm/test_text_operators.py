@@ -17,8 +17,8 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from cepage.llm import (jaccard_join, merge_replay, prefix_counts, quality, secret_scan, string_tiling, suffix_dedup,
-                        toxicity, training_order)
+from cepage.llm import (jaccard_join, merge_replay, prefix_counts, quality, queries, secret_scan, string_tiling,
+                        suffix_dedup, toxicity, training_order)
 from cepage.llm.queries import tokenizer_file
 from cepage.llm.textarrays import text_blocks
 
@@ -170,6 +170,20 @@ def test_secrets_match_brute_force_and_are_scanned_once(spark, tmp_path):
     assert not any(secrets_by_hand(row.text) for row in masked.collect())
 
 
+def test_secret_report_counts_kinds_and_digests_places(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["password=abcdef1 AKIA" + "A" * 16 + " " + "0af" * 9, "token: " + "0af" * 8, "token=abc", "", None]
+    spark.createDataFrame(rows_of(texts), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row for row in queries.document_secrets(spark, str(tmp_path), str(tmp_path / "ledger")).collect()}
+    assert sorted(found) == list(range(len(texts)))
+    for key, text in enumerate(texts):
+        spans = secrets_by_hand(text)
+        listed = ",".join(f"{('assign', 'access', 'hex')[rule - 1]}:{start}:{end}" for start, rule, end in spans)
+        row = found[key]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[1] == rule for s in spans) for rule in (1, 2, 3)]
+        assert row.spans == listed and row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_reordered_passages_are_found(spark):
     first, second = "alpha beta gamma delta epsilon zeta", "one two three four five six seven"
     benchmark = spark.createDataFrame([(7, f"{first}. {second}."), (8, "too short"), (9, None)], "item_id long, text string")
