@@ -296,7 +296,8 @@ def approx_top_terms(spark: SparkSession, source_dir: str, size: int = VOCABULAR
     bounded.  The counts are exact, which meets any error bound asked of an
     estimate.
     """
-    corpus = review_corpus(spark, source_dir)
-    counts = corpus.select(F.explode("stemmed").alias("term")).groupBy("term").agg(
+    reviews = read_table(spark, source_dir, REVIEWS).where(F.col(TEXT).isNotNull()).select(TEXT)
+    terms = text.prepare_text(reviews, TEXT).select(F.explode("stemmed").alias("term"))
+    counts = terms.groupBy("term").agg(
         F.count(F.lit(1)).cast("double").alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(size)

@@ -8,7 +8,9 @@ cross-validation come from a second hash of ``review_id``.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from typing import NamedTuple
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,21 +106,40 @@ def word2vec_feature_classifier(spark: SparkSession, source_dir: str,
     return _predictions(model_input(spark, source_dir, threshold, "word2vec"), "logistic_regression")
 
 
-def _tune(data: ModelInput, name: str, axes: dict) -> tuple:
+class Tuned(NamedTuple):
+    """The grid's settings with their mean accuracies, the best one's place, and its model."""
+
+    settings: list[dict]
+    accuracies: list[float]
+    best: int
+    model: PipelineModel
+
+
+def effective(settings: dict) -> tuple:
+    """Settings that act alike give the same value: without regularisation its mix has no effect."""
+    return tuple((name, value) for name, value in settings.items()
+                 if name != "elasticNetParam" or settings.get("regParam") != 0)
+
+
+def _tune(data: ModelInput, name: str, axes: dict) -> Tuned:
+    """Cross-validate each grid point, fitting those that act alike once."""
     m.require_classes_in_folds(data.train, "label_index", "fold", FOLDS)
     pipe = model_pipeline(name, data.frame)
     clf = pipe.getStages()[-1]
-    grid = m.grid(clf, axes)
-    cv = m.cross_validate(pipe, grid, data.train, "fold", FOLDS)
-    return cv, grid, clf
-
-
-def _grid_table(spark: SparkSession, cv, grid, clf, axes: dict, columns: dict) -> DataFrame:
-    best = max(range(len(grid)), key=lambda i: (cv.avgMetrics[i], -i))
-    rows = []
-    for i, point in enumerate(grid):
-        values = [point[clf.getParam(name)] for name in axes]
-        rows.append((*values, float(cv.avgMetrics[i]), i == best))
+    points = m.grid(clf, axes)
+    settings = [{axis: point[clf.getParam(axis)] for axis in axes} for point in points]
+    different: dict[tuple, int] = {}
+    for i, values in enumerate(settings):
+        different.setdefault(effective(values), i)
+    cv = m.cross_validate(pipe, [points[i] for i in different.values()], data.train, "fold", FOLDS)
+    measured = dict(zip(different, map(float, cv.avgMetrics)))
+    accuracies = [measured[effective(values)] for values in settings]
+    return Tuned(settings, accuracies, accuracies.index(max(accuracies)), cv.bestModel)
+
+
+def _grid_table(spark: SparkSession, tuned: Tuned, columns: dict) -> DataFrame:
+    rows = [(*values.values(), accuracy, i == tuned.best)
+            for i, (values, accuracy) in enumerate(zip(tuned.settings, tuned.accuracies))]
     schema = ", ".join(f"{col} {kind}" for col, kind in columns.items()) + ", mean_accuracy double, chosen boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -126,24 +147,21 @@ def _grid_table(spark: SparkSession, cv, grid, clf, axes: dict, columns: dict) -
 def tune_logistic_regression(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each logistic-regression grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
-    cv, grid, clf = _tune(data, "logistic_regression", LR_GRID)
-    return _grid_table(spark, cv, grid, clf, LR_GRID,
+    return _grid_table(spark, _tune(data, "logistic_regression", LR_GRID),
                        {"reg_param": "double", "elastic_net_param": "double", "max_iter": "int"})
 
 
 def tune_decision_tree(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each decision-tree grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
-    cv, grid, clf = _tune(data, "decision_tree", TREE_GRID)
-    return _grid_table(spark, cv, grid, clf, TREE_GRID,
+    return _grid_table(spark, _tune(data, "decision_tree", TREE_GRID),
                        {"max_depth": "int", "impurity": "string", "max_bins": "int"})
 
 
 def tune_random_forest(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Mean 3-fold accuracy of each random-forest grid point; the best is refitted."""
     data = model_input(spark, source_dir, threshold)
-    cv, grid, clf = _tune(data, "random_forest", TREE_GRID)
-    return _grid_table(spark, cv, grid, clf, TREE_GRID,
+    return _grid_table(spark, _tune(data, "random_forest", TREE_GRID),
                        {"max_depth": "int", "impurity": "string", "max_bins": "int"})
 
 
@@ -158,11 +176,10 @@ def score_best_model(spark: SparkSession, source_dir: str, threshold: float = cl
     rows = []
     for name, axes in (("logistic_regression", LR_GRID), ("decision_tree", TREE_GRID),
                        ("random_forest", TREE_GRID)):
-        cv, grid, clf = _tune(data, name, axes)
-        best = max(range(len(grid)), key=lambda i: (cv.avgMetrics[i], -i))
-        settings = ",".join(f"{p}={grid[best][clf.getParam(p)]}" for p in axes)
-        test_acc = _accuracy(cv.bestModel, data.test)
-        train_acc = _accuracy(cv.bestModel, data.train)
+        tuned = _tune(data, name, axes)
+        settings = ",".join(f"{axis}={value}" for axis, value in tuned.settings[tuned.best].items())
+        test_acc = _accuracy(tuned.model, data.test)
+        train_acc = _accuracy(tuned.model, data.train)
         rows.append((name, settings, float(test_acc), float(1.0 - test_acc), float(1.0 - train_acc)))
     return spark.createDataFrame(
         rows, "model string, settings string, test_accuracy double, test_error double, train_error double")
@@ -197,8 +214,7 @@ def variety_model_report(spark: SparkSession, source_dir: str, threshold: float
         rows.extend(_report_rows(base, data, name, "base").collect())
     for name, axes in (("logistic_regression", LR_GRID), ("decision_tree", TREE_GRID),
                        ("random_forest", TREE_GRID)):
-        cv, _, _ = _tune(data, name, axes)
-        rows.extend(_report_rows(cv.bestModel, data, name, "tuned").collect())
+        rows.extend(_report_rows(_tune(data, name, axes).model, data, name, "tuned").collect())
     schema = "model string, variant string, " + ", ".join(f"{c} double" for c in REPORT_COLUMNS[2:])
     return spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in rows], schema)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepage.operators import ensemble, metrics, roc
+from cepage.session import store
 from cepage.sources import read_table
 
 GROUP = ["model", "split"]
@@ -260,9 +261,9 @@ def macro_auc(spark: SparkSession, source_dir: str, split: str = "test") -> Data
 
 def roc_chart_data(spark: SparkSession, source_dir: str, split: str = "test") -> DataFrame:
     """Every class curve, the micro and the macro curve with their areas, as one table."""
-    pairs = _pairs(spark, source_dir, split)
     keys = ["model", "class_index"]
-    class_curves = roc.roc_points(pairs, keys)
+    pairs = store(roc.score_counts(_pairs(spark, source_dir, split), keys))
+    class_curves = store(roc.roc_points(pairs, keys))
     class_auc = roc.roc_auc(pairs, keys)
     classes = (class_curves.join(class_auc.select(*keys, "auc"), keys)
                .select("model", F.col("class_index").cast("string").alias("curve"), "point", "fpr", "tpr", "auc"))
@@ -279,7 +280,7 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of all figures per (model, split)."""
     s = labelled_scores(spark, source_dir)
     report = metrics.classification_report(s, GROUP, "variety_index")
-    pairs = roc.one_vs_rest(s, "probability", "variety_index", keep=["score_id", "model", "split"])
+    pairs = store(roc.score_counts(_pairs(spark, source_dir, None), [*GROUP, "class_index"]))
     micro = roc.roc_auc(pairs, GROUP).select(*GROUP, F.col("auc").alias("micro_auc"))
     curve = _macro_curve(pairs, GROUP)
     macro = roc.trapezoid_area(curve, GROUP, "fpr", "mean_tpr", "macro_auc")

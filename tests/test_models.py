@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cepage.plans import models
+from cepage.operators import features
+from cepage.plans import models, scores
 from cepage.streaming import counts
 from tests.oracle import assert_matches_sql
 
@@ -56,3 +57,22 @@ def test_streams_match_sql_and_resume(spark, sf001):
     assert_matches_sql(again, counts.STREAM_CLASS_FREQUENCY_SQL, sf001)
     conf = counts.stream_confusion_counts(spark, sf001)
     assert_matches_sql(conf, counts.STREAM_CONFUSION_COUNTS_SQL, sf001)
+
+
+def test_settings_that_act_alike_are_fitted_once(spark):
+    rows = [(float(i % 2), i % 3, [float(i % 2) + i % 5 / 10, float(i % 7)], "train") for i in range(60)]
+    frame = features.to_vector(spark.createDataFrame(
+        rows, "label_index double, fold int, values array<double>, split string"), "values", "pca")
+    tuned = models._tune(models.ModelInput(frame, ["a", "b"]), "logistic_regression",
+                         {"regParam": [0.0, 0.1], "elasticNetParam": [0.0, 0.3], "maxIter": [5]})
+    assert len({models.effective(values) for values in tuned.settings}) == 3
+    assert len(tuned.settings) == 4 and tuned.accuracies[0] == tuned.accuracies[1] == 1.0
+    assert tuned.best == 0 and tuned.model.stages[-1].getRegParam() == 0.0
+
+
+def test_model_comparison_agrees_with_the_single_figures(spark, sf0001):
+    found = {row["model"]: row for row in scores.compare_models(spark, sf0001).where("split = 'test'").collect()}
+    for row in scores.micro_auc(spark, sf0001).collect():
+        assert found[row["model"]]["micro_auc"] == pytest.approx(row["micro_auc"], abs=1e-12)
+    for row in scores.macro_auc(spark, sf0001).collect():
+        assert found[row["model"]]["macro_auc"] == pytest.approx(row["macro_auc"], abs=1e-9)

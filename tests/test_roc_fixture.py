@@ -75,3 +75,10 @@ def test_ensemble_picks_most_confident(spark):
            for r in ensemble.max_confidence(df, "rid", "model", ["a", "b", "c"], tie_key="sid",
                                             carry=["prediction"]).collect()}
     assert got == {1: ("b", 1.0), 2: ("a", 0.0)}
+
+
+def test_counted_scores_give_the_same_areas(scored):
+    pairs = roc.one_vs_rest(scored, keep=["id", "model"])
+    counted = roc.score_counts(pairs, ["model", "class_index"])
+    for keys in (["model"], ["model", "class_index"]):
+        assert sorted(roc.roc_auc(counted, keys).collect()) == sorted(roc.roc_auc(pairs, keys).collect())
