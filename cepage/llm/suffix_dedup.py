@@ -49,6 +49,7 @@ def fragments(texts: Texts) -> tuple[np.ndarray, ...]:
 
     Returns row, start in the text, number of windows, hash, whether the hashed
     gram occurs twice within the fragment, and a hash of the fragment's bytes.
+    One gram lies in at most ``GRAMS`` windows, so a longer fragment has it twice.
     """
     size = texts.size
     if size < REPEAT_BYTES:
@@ -78,7 +79,7 @@ def fragments(texts: Texts) -> tuple[np.ndarray, ...]:
     begins = np.repeat(begins, pieces) + steps
     starts = inside[begins]
     rows = np.searchsorted(texts.starts, starts, "right") - 1
-    inner = np.add.reduceat(twice[inside], begins) > 0
+    inner = (np.add.reduceat(twice[inside], begins) > 0) | (counts > GRAMS)
     content = hash_spans(texts.data, starts, starts + counts + REPEAT_BYTES - 1)
     return rows, starts - texts.starts[rows], counts, chosen[begins], inner, content
 

@@ -107,6 +107,9 @@ def test_repeats_match_brute_force(spark, monkeypatch, broadcast):
     blocks = ["ab" * 150, "x", "é漢" * 70, "q" * 500, *("".join(chance.choices("abcdef ", k=n)) for n in (210, 260))]
     texts = ["".join(chance.choice(blocks)[chance.randint(0, 30):] + "".join(chance.choices("xyz", k=chance.randint(0, 90)))
                      for _ in range(chance.randint(0, 5))) for _ in range(120)] + [None, "", "z" * 3000]
+    # Lines as long as the distance at which no window holds the same gram twice, and one byte off.
+    texts += [("".join(chance.choices("ghijklmnop", k=suffix_dedup.GRAMS + more - 1)) + "\n") * times
+              for more in (-1, 0, 1) for times in (2, 3, 4, 8)]
     found = {row.doc_id: tuple(row)[1:] for row in
              suffix_dedup.remove_repeats(spark.createDataFrame(rows_of(texts), SCHEMA)).drop("kept").collect()}
     assert found == dict(enumerate(repeated_by_hand(texts)))
