@@ -255,11 +255,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest key of each component, with all columns; repeated rows of it go too."""
-    keep = free_name(docs, "keep")
-    first = store(near_duplicates(docs, text, key).where(F.col("component_id").eqNullSafe(F.col(key)))
-                  .select(F.col(key).alias(keep)).distinct())
-    kept = docs.join(broadcast_if_small(first), F.col(key).eqNullSafe(F.col(keep)), "left_semi")
+    """Keep the document with the smallest key of each component, with all columns.
+
+    Keys may be null or repeated: rows are one document only if key and text are
+    equal, and one of them stays.  A null key counts as the largest.
+    """
+    name = free_name(docs, "name")
+    # Fields compare in this order; the hash only tells texts with the same key apart.
+    named = docs.withColumn(name, F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("key"),
+                                           F.xxhash64(text).alias("content")))
+    first = store(near_duplicates(named, text, name).where(F.col("component_id") == F.col(name))
+                  .groupBy(name).agg(F.count("*").alias("copies")))
+    kept = named.join(broadcast_if_small(first.select(name)), name, "left_semi")
     # Sorting out repeated rows moves all texts, so it is done only where there are any.
-    unique = docs.groupBy(key).count().where("count > 1").isEmpty()
-    return kept if unique else kept.dropDuplicates([key])
+    unique = first.where("copies > 1").isEmpty()
+    return (kept if unique else kept.dropDuplicates([name])).drop(name)

@@ -149,6 +149,24 @@ def test_one_document_of_each_component_stays(spark):
     assert sorted(row.doc_id for row in jaccard_join.drop_near_duplicates(docs).collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_texts_never_merge_through_their_key(spark, monkeypatch, broadcast):
+    if broadcast == "-1":
+        monkeypatch.setattr(jaccard_join, "broadcast_if_small", lambda table: table)
+    one, two, three, four = (" ".join(f"{word}{i}" for i in range(20)) for word in ("red", "green", "blue", "grey"))
+    rows = [(None, one), (None, two), (None, two + " more"), (None, None), (7, one), (7, three), (7, three), (7, ""),
+            (8, three + " more"), (9, four), (None, four), (-1, four + " more")]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        kept = [tuple(row) for row in jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    green = [row for row in kept if row in rows[1:3]]
+    assert len(green) == 1
+    assert Counter(kept) == Counter([*green, (None, None), (7, one), (7, three), (7, ""), (-1, four + " more")])
+
+
 def secrets_by_hand(text):
     text, found = text or "", []
     assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
