@@ -39,8 +39,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Encode the texts to token ids."""
-    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken")).drop("decoded")
+    """Encode the texts to token ids and decode them again, to be held against the texts."""
+    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

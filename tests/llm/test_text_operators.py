@@ -17,6 +17,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
+import corpus_pipeline
 from cepage.llm import (jaccard_join, merge_replay, prefix_counts, quality, queries, secret_scan, string_tiling,
                         suffix_dedup, toxicity, training_order)
 from cepage.llm.queries import tokenizer_file
@@ -50,6 +51,12 @@ def test_byte_pairs_match_tiktoken(spark, odd_texts):
     assert len(found) == len(odd_texts)
 
 
+def test_pipeline_returns_decoded_texts(spark):
+    texts = ["two words", " é漢\n", ""]
+    found = corpus_pipeline.encode(spark, spark.createDataFrame(rows_of(texts), SCHEMA), "").collect()
+    assert {row.doc_id: bytes(row.decoded).decode() for row in found} == dict(enumerate(texts))
+
+
 def test_prefix_counts_match_sentencepiece(spark, odd_texts):
     path = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
