@@ -1,10 +1,10 @@
-"""Token sequences in a shuffled training order, as fixed-stride shards.
+"""Token sequences in a shuffled training order, cut into shards.
 
 Documents are encoded and packed into sequences of equal length.  A keyed
 Feistel network with cycle-walking permutes the numbers of all sequences, so
 each has one global slot without sorting random keys and the same key always
-gives the same order.  Slots are cut into shards of equal size, which makes the
-byte position of any slot a plain product: a reader can resume anywhere.
+gives the same order.  Slots are cut into shards of equal size, so a slot's shard
+is known from its number and a reader can resume at any slot.
 """
 
 from __future__ import annotations
@@ -114,7 +114,8 @@ def training_order(sequences: DataFrame, key: str, shard_sequences: int = SHARD_
     """Give every packed sequence its slot and sort the sequences into shards.
 
     ``sequences`` must be a written table, as its rows are read more than once.
-    Adds ``slot``, ``shard`` and ``offset`` (bytes from the start of the shard).
+    Adds ``slot``, ``shard`` and ``offset`` (bytes before the sequence if the tokens of
+    its shard are laid end to end; ``write_shards`` writes Parquet, where it points at nothing).
     Each shard lies in one partition, sorted by slot.
     """
     spark = sequences.sparkSession
