@@ -1,8 +1,8 @@
 """Documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-The join is exact and works on a token-group matrix: similar documents form
-groups, each token knows the groups whose union holds it, and a document is
-compared with another group only if enough of its tokens lie in other groups.
+The join is exact: similar documents form groups, and a document is compared
+outside its group only if enough of its tokens lie in other groups.  A prefix
+filter then finds the documents it may be similar to.
 
 1. Documents with equal sets count as one from here on.
 2. A document can only have a partner if enough of its smallest hashes are among
@@ -10,7 +10,8 @@ compared with another group only if enough of its tokens lie in other groups.
    elsewhere.  Both follow from the threshold, so nothing is lost.
 3. What is left is grouped by smallest hashes and linked within each group.
 4. Tokens held by several groups show which documents may have partners outside
-   their group; only those groups are opened.
+   their group.  Partners have one of their rarest such tokens in common, so only
+   documents connected by these are compared.
 """
 
 from __future__ import annotations
