@@ -1,9 +1,9 @@
-"""Byte-level BPE by replaying the merges over all distinct words at once.
+"""Byte-level BPE by replaying the merges over all new words of a batch at once.
 
 An inverted index from token pair to word positions yields, rank by rank, every
 place where a merge applies; only the two neighbours of a merged pair are looked
 up again.  Words already replayed by a worker process are kept in a lexicon of
-bounded size, so a corpus costs one replay per distinct word and not per
+bounded size, so a word costs about one replay per worker and not one per
 occurrence.
 """
 
