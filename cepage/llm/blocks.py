@@ -29,7 +29,8 @@ def map_texts(docs: DataFrame, text: str, kept: Sequence[str], added: str,
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts)]
                 yield pa.record_batch(arrays + made, names=names)
 
-    return docs.select(*[docs[f"`{name}`"] for name in kept], docs[f"`{text}`"].alias("_text")).mapInArrow(run, schema)
+    mapped = docs.select(*[docs[f"`{name}`"] for name in kept], docs[f"`{text}`"].alias(free_name(docs, "text_read")))
+    return mapped.mapInArrow(run, schema)
 
 
 def free_name(docs: DataFrame, name: str) -> str:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cepage.llm import jaccard_join, merge_replay, prefix_counts, quality, string_tiling, suffix_dedup, toxicity
+from cepage.llm import (hard_negatives, jaccard_join, merge_replay, prefix_counts, quality, ranked_search, string_tiling,
+                        suffix_dedup, toxicity, window_sketch)
 from cepage.llm.secret_scan import RULES, find_secrets
 from cepage.llm.training_order import shuffled_sequences
 from cepage.session import checkpoint_dir
@@ -95,3 +96,20 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each document's tokens against the limit."""
     return prefix_counts.count_tokens(_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
                                       TOKEN_LIMIT)
+
+
+def later_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages that a document with a smaller id has too, as sizes and digests."""
+    return window_sketch.remove_later_copies(_table(spark, source_dir, "documents")).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank the documents that share the most telling words with each benchmark item."""
+    return ranked_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def embedding_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mine hard negatives for every hundredth vector; every seventh has its label moved on by one."""
+    vectors = _table(spark, source_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
