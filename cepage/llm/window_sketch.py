@@ -2,11 +2,13 @@
 
 Most windows of a corpus occur once, and shuffling them all costs more than the
 texts.  So each partition first counts its windows in a sketch; the merged sketch
-never counts too few.  A second pass over the texts looks every window up and
-passes on only those that seem to repeat, which are then grouped exactly.
+never counts too few.  A second sketch counts only what seems to repeat in the
+first, which leaves few windows in by chance.  Only windows that seem to repeat in
+both are then grouped exactly.  Neighbouring ones travel as one passage, and of
+equal passages one is looked into.
 
-The sketch has a fixed size.  The more windows a corpus has, the more of them seem
-to repeat by chance and are grouped for nothing; the result stays the same.
+The sketches have a fixed size.  Beyond some 500 million windows most seem to
+repeat, and more and more of them are grouped for nothing; the result stays the same.
 """
 
 from __future__ import annotations
@@ -24,56 +26,87 @@ from cepage.llm.textarrays import Texts, gather_ranges, hash_spans, mix, shingle
 from cepage.session import discard, store
 
 WINDOW_WORDS = 13
-# Each window has one cell in each of two rows of this many cells.
+SKETCHES = 2
+# A window has one cell in each of two rows of this many cells.
 ROW_BITS = 28
 # Cells are merged in slices of this many.
 SLICE_BITS = 16
 # A partition's sketch is passed on after this many windows.
 SKETCHED_WINDOWS = 4 << 20
-# Removed windows that every executor may hold; more are joined by shuffling the texts.
-BROADCAST_WINDOWS = 500_000
+# A passage ends before one window in so many.
+PASSAGE_WINDOWS = 16
+# Removed passages that every executor may hold; more are joined by shuffling the texts.
+BROADCAST_PASSAGES = 500_000
+NO_KEY = 2**63 - 1
 
 _ROW_MASK = np.uint64((1 << ROW_BITS) - 1)
-_CHECK = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return each window's cell in the first and in the second row."""
-    first = (hashes >> np.uint64(64 - ROW_BITS)).astype(np.uint32)
-    second = (hashes & _ROW_MASK).astype(np.uint32) + np.uint32(1 << ROW_BITS)
+def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return hash and first word of every window, and the row of every word."""
+    starts, ends, rows = word_spans(texts)
+    return *shingle_hashes(hash_spans(texts.data, starts, ends), rows, WINDOW_WORDS), rows
+
+
+def cells(hashes: np.ndarray, sketch: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each window's cell in the first and in the second row of a sketch."""
+    spread = mix(hashes + np.uint64(sketch))
+    first = (spread >> np.uint64(64 - ROW_BITS)).astype(np.uint32)
+    second = (spread & _ROW_MASK).astype(np.uint32) + np.uint32(1 << ROW_BITS)
     return first, second
 
 
-def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, rows = word_spans(texts)
-    return hash_spans(texts.data, starts, ends), rows
+def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> np.uint32(3)] << (places & np.uint32(7)).astype(np.uint8)) & 128 > 0
+
+
+def seeming_repeated(hashes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+    """Return which windows count two or more in all sketches."""
+    near = np.arange(len(hashes))
+    for number, bits in enumerate(sketches):
+        for row in (0, 1):
+            near = near[_is_set(bits, cells(hashes[near], number)[row])]
+    return near
+
 
+def pack_cells(counted: np.ndarray) -> pa.RecordBatch:
+    """Return cells by slice, as the gaps between them; two of a kind say as much as more.
 
-def _partition_sketch(held: list[np.ndarray]) -> pa.RecordBatch:
-    """Return the cells of the held windows by slice; two of a kind say as much as more."""
-    counted = np.sort(np.concatenate(held))
+    A gap takes one byte, after a byte of 255 for each 255 in it.
+    """
+    counted = np.sort(counted)
     wanted = np.ones(len(counted), bool)
     wanted[2:] = counted[2:] != counted[:-2]
-    counted = counted[wanted]
-    numbers, firsts = np.unique(counted >> np.uint32(SLICE_BITS), return_index=True)
-    offsets = np.append(firsts, len(counted)).astype(np.int32) * 2
-    places = (counted & np.uint32((1 << SLICE_BITS) - 1)).astype("<u2")
+    counted = counted[wanted].astype(np.int64)
+    numbers, firsts = np.unique(counted >> SLICE_BITS, return_index=True)
+    gaps = np.diff(counted, prepend=0)
+    gaps[firsts] = counted[firsts] & ((1 << SLICE_BITS) - 1)
+    ends = np.cumsum(gaps // 255 + 1)
+    data = np.full(ends[-1], 255, np.uint8)
+    data[ends - 1] = gaps % 255
+    offsets = np.append(np.append(0, ends)[firsts], ends[-1]).astype(np.int32)
     return pa.record_batch([pa.array(numbers.astype(np.int32)), pa.Array.from_buffers(
-        pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(places)])], names=["slice", "cells"])
+        pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(data)])], names=["slice", "cells"])
+
+
+def unpack_cells(data: np.ndarray) -> np.ndarray:
+    """Return the cells of one slice from the gaps between them."""
+    return np.cumsum(data, dtype=np.int64)[data != 255]
 
 
-def _sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for texts in text_blocks(batch.column(0)):
-            hashes, _ = shingle_hashes(*_word_hashes(texts), WINDOW_WORDS)
-            held += cells(hashes)
+            hashes, _, _ = _windows(texts)
+            hashes = hashes[seeming_repeated(hashes, earlier)]
+            held += cells(hashes, len(earlier))
             size += len(hashes)
             if size >= SKETCHED_WINDOWS:
-                yield _partition_sketch(held)
+                yield pack_cells(np.concatenate(held))
                 held, size = [], 0
     if size:
-        yield _partition_sketch(held)
+        yield pack_cells(np.concatenate(held))
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,30 +114,26 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     current, counts = None, np.zeros(1 << SLICE_BITS, np.int64)
 
     def finish():
-        if current is not None and (counts > 1).any():
+        if (counts > 1).any():
             yield pa.record_batch([pa.array([current], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()])],
                                   names=["slice", "repeated"])
 
     for batch in batches:
-        numbers = batch.column(0).to_numpy()
-        _, offsets, data = batch.column(1).buffers()
-        if not len(numbers):
-            continue
-        offsets = np.frombuffer(offsets, np.int32)[batch.column(1).offset:][:len(numbers) + 1]
-        begins = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
-        for begin, end in zip(begins, np.append(begins[1:], len(numbers))):
-            if numbers[begin] != current:
+        for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if number != current:
                 yield from finish()
-                current, counts = int(numbers[begin]), np.zeros(1 << SLICE_BITS, np.int64)
-            size = int(offsets[end] - offsets[begin]) // 2
-            places = np.frombuffer(data, "<u2", size, int(offsets[begin])) if size else np.zeros(0, np.uint16)
-            counts += np.bincount(places, minlength=len(counts))
+                current, counts = number, np.zeros(1 << SLICE_BITS, np.int64)
+            np.add.at(counts, unpack_cells(np.frombuffer(packed.as_buffer(), np.uint8)), 1)
     yield from finish()
 
 
-def repeated_cells(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Return a bit for each cell of the merged sketch: whether it counts two windows or more."""
-    merged = (docs.select(text).mapInArrow(_sketch_partition, "slice int, cells binary")
+def repeated_cells(docs: DataFrame, text: str, earlier) -> np.ndarray:
+    """Return a bit for each cell of the merged sketch: whether it counts two windows or more.
+
+    ``earlier`` is a broadcast list of sketches; what does not repeat in them is not counted.
+    """
+    merged = (docs.select(text).mapInArrow(lambda batches: _sketch_partition(batches, earlier.value),
+                                           "slice int, cells binary")
               .repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(_merge_sketches, "slice int, repeated binary")).toArrow()
     width = 1 << (SLICE_BITS - 3)
@@ -114,66 +143,83 @@ def repeated_cells(docs: DataFrame, text: str = "text") -> np.ndarray:
     return bits
 
 
-def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bits[places >> np.uint32(3)] << (places & np.uint32(7)).astype(np.uint8)) & 128 > 0
-
-
-def windows_seeming_repeated(texts: Texts, bits: np.ndarray) -> list[pa.Array]:
-    """List each text's windows whose count may be two or more.
+def passages(texts: Texts, sketches: list[np.ndarray]) -> list[pa.Array]:
+    """List each text's runs of windows that seem to repeat: a hash of the run, its first word, and its windows.
 
-    A window is given by its first word and two hashes, which together tell
-    windows apart in a corpus of any size.
+    Runs also end where the words say so, so that a difference between two texts
+    does not reach far.
     """
-    words, rows = _word_hashes(texts)
-    hashes, first = shingle_hashes(words, rows, WINDOW_WORDS)
-    one, two = cells(hashes)
-    near = np.flatnonzero(_is_set(bits, one))
-    near = near[_is_set(bits, two[near])]
+    hashes, first, rows = _windows(texts)
+    near = seeming_repeated(hashes, sketches)
     hashes, first = hashes[near], first[near]
-    check = np.zeros(len(near), np.uint64)
-    for step in range(WINDOW_WORDS):
-        check = mix(check + words[first + step] * _CHECK)
+    owner = rows[first]
+    cut = np.ones(len(near), bool)
+    cut[1:] = (first[1:] != first[:-1] + 1) | (owner[1:] != owner[:-1]) | (hashes[1:] % np.uint64(PASSAGE_WINDOWS) == 0)
+    begins = np.flatnonzero(cut)
+    sizes = np.diff(np.append(begins, len(near)))
+    places = np.arange(len(near)) - np.repeat(begins, sizes)
+    names = np.add.reduceat(mix(mix(hashes) + places.astype(np.uint64)), begins) if len(near) else hashes
     word_firsts = np.searchsorted(rows, np.arange(len(texts.starts)))
     parts = pa.StructArray.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-         pa.array((first - word_firsts[rows[first]]).astype(np.int32))], names=["hash", "check", "at"])
-    ends = np.append(0, np.cumsum(np.bincount(rows[first], minlength=len(texts.starts))))
+        [pa.array(names.view(np.int64)), pa.array((first - word_firsts[owner])[begins].astype(np.int32)),
+         pa.ListArray.from_arrays(np.append(begins, len(near)).astype(np.int32), hashes.view(np.int64))],
+        names=["passage", "at", "windows"])
+    ends = np.append(0, np.cumsum(np.bincount(owner[begins], minlength=len(texts.starts))))
     return [pa.ListArray.from_arrays(ends.astype(np.int32), parts)]
 
 
 def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Find the windows whose words also start in a document with a smaller key.
 
-    Returns ``key``, ``content`` (a hash of the text) and ``starts``, the first
-    words of these windows; rows without any are missing.
+    Returns ``key`` (``NO_KEY`` for null), ``content`` (a hash of the text) and
+    ``runs``, an array of (first, last) with the first window of a run and the one
+    after its last; rows without any are missing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, text))
-    named = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    listed = store(map_texts(named, "text", ["key", "content"], "windows array<struct<hash:bigint,check:int,at:int>>",
-                             lambda texts: windows_seeming_repeated(texts, shared.value)).where(F.size("windows") > 0))
-    windows = listed.select("key", "content", F.inline("windows"))
-    first = (windows.groupBy("hash", "check")
-             .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max(F.isnull("key")).alias("unknown"))
-             .where("first < last or first is not null and unknown").select("hash", "check", "first"))
-    later = store(windows.join(first, ["hash", "check"]).where("key is null or key > first")
-                  .groupBy("key", "content").agg(F.collect_set("at").alias("starts")))
+    context = docs.sparkSession.sparkContext
+    sketches: list[np.ndarray] = []
+    shared = context.broadcast(sketches)
+    for _ in range(SKETCHES):
+        sketches = [*sketches, repeated_cells(docs, text, shared)]
+        shared = context.broadcast(sketches)
+    named = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
+                        F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    listed = store(map_texts(named, "text", ["key", "content"],
+                             "passages array<struct<passage:bigint,at:int,windows:array<bigint>>>",
+                             lambda texts: passages(texts, shared.value)).where(F.size("passages") > 0))
+    found = listed.select("key", "content", F.inline("passages"))
+    # The first document with a passage stands for all others: it alone may have the windows first.
+    owners = store(found.groupBy("passage").agg(F.min("key").alias("first"), F.any_value("windows").alias("windows")))
+    windows = owners.select("passage", "first", F.posexplode("windows").alias("place", "window")).repartition("window")
+    earliest = windows.groupBy("window").agg(F.min("first").alias("earliest"))
+    inner = (windows.join(earliest, "window").where("first > earliest")
+             .groupBy("passage").agg(F.collect_list("place").alias("places")))
+    known = owners.select("passage", "first").join(inner, "passage", "left")
+    size = F.size("windows")
+    whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + size).alias("last")))
+    some = F.transform("places", lambda place: F.struct((F.col("at") + place).alias("first"),
+                                                        (F.col("at") + place + 1).alias("last")))
+    later = store(found.join(known, "passage")
+                  .select("key", "content", F.when(F.col("key") > F.col("first"), whole).otherwise(some).alias("runs"))
+                  .where("runs is not null")
+                  .groupBy("key", "content").agg(F.flatten(F.collect_set("runs")).alias("runs")))
     discard(listed)
+    discard(owners)
     return later
 
 
-def keep_words(texts: Texts, rows_of: np.ndarray, starts_at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Remove the words that windows cover.
+def keep_words(texts: Texts, rows_of: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Remove the words that runs of windows cover.
 
-    ``rows_of`` and ``starts_at`` give each window's row and first word.  Returns
-    words and removed words of each row, the bytes of all kept words with a space
-    after each, and how many of these bytes each row has.
+    ``rows_of``, ``first`` and ``last`` give each run's row, first window and the
+    one after its last.  Returns words and removed words of each row, the bytes of
+    all kept words with a space after each, and how many of these bytes each row has.
     """
     starts, ends, rows = word_spans(texts)
     count = np.bincount(rows, minlength=len(texts.starts))
     change = np.zeros(len(rows) + 1, np.int64)
-    places = (np.cumsum(count) - count)[rows_of] + starts_at
-    np.add.at(change, places, 1)
-    np.add.at(change, places + WINDOW_WORDS, -1)
+    before = (np.cumsum(count) - count)[rows_of]
+    np.add.at(change, before + first, 1)
+    np.add.at(change, before + last + WINDOW_WORDS - 1, -1)
     kept = np.cumsum(change[:-1]) == 0
     lengths = (ends - starts + 1)[kept]
     data = texts.data[gather_ranges(starts[kept], lengths)]
@@ -190,14 +236,15 @@ def remove_later_copies(docs: DataFrame, text: str = "text", key: str = "doc_id"
     one space between them) and ``kept_sha256`` for each row.  A null text has no
     words.  Rows with the same key count as one document, so they take nothing
     from each other; a null key counts as the largest.  Other columns are not read.
+    ``key`` must be an integer.  Windows are told apart by 64-bit hashes.
     """
     later = later_windows(docs, text, key)
-    held = later.agg(F.sum(F.size("starts"))).first()[0] or 0
-    if held <= BROADCAST_WINDOWS:
+    held = later.agg(F.sum(F.size("runs"))).first()[0] or 0
+    if held <= BROADCAST_PASSAGES:
         later = F.broadcast(later)
-    named = docs.select(F.col(key).alias("own_key"), F.xxhash64(text).alias("own_content"), F.col(text).alias("text"))
-    joined = (named.join(later, F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_content") == F.col("content")),
-                         "left").select("own_key", "text", "starts"))
+    named = docs.select(F.col(key).alias("own"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
+                        F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    joined = named.join(later, ["key", "content"], "left").select("own", "text", "runs")
 
     def remove(batches):
         for batch in batches:
@@ -205,7 +252,8 @@ def remove_later_copies(docs: DataFrame, text: str = "text", key: str = "doc_id"
                 part = batch.slice(texts.first_row, len(texts.starts))
                 counts = part.column(2).value_lengths().fill_null(0).to_numpy()
                 rows_of = np.repeat(np.arange(len(counts)), counts)
-                total, removed, data, sizes = keep_words(texts, rows_of, part.column(2).flatten().to_numpy())
+                runs = part.column(2).flatten().flatten()
+                total, removed, data, sizes = keep_words(texts, rows_of, *(end.to_numpy() for end in runs))
                 ends = np.cumsum(sizes)
                 kept = [data[end - size:end - 1].tobytes() if size else b"" for end, size in zip(ends, sizes)]
                 yield pa.record_batch([

@@ -49,13 +49,13 @@ def odd_rows(seed):
                    (903, "few words"), (904, "long " * 3000)]
 
 
-@pytest.mark.parametrize("broadcast", [0, window_sketch.BROADCAST_WINDOWS])
+@pytest.mark.parametrize("broadcast", [0, window_sketch.BROADCAST_PASSAGES])
 @pytest.mark.parametrize("full", [False, True])
 def test_later_copies_match_brute_force(spark, monkeypatch, broadcast, full):
-    monkeypatch.setattr(window_sketch, "BROADCAST_WINDOWS", broadcast)
+    monkeypatch.setattr(window_sketch, "BROADCAST_PASSAGES", broadcast)
     if full:  # every window seems to repeat
         bits = np.full(1 << (window_sketch.ROW_BITS - 2), 255, np.uint8)
-        monkeypatch.setattr(window_sketch, "repeated_cells", lambda docs, text: bits)
+        monkeypatch.setattr(window_sketch, "repeated_cells", lambda docs, text, earlier: bits)
     rows = odd_rows(4)
     docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA + ", first string").repartition(5)
     found = [tuple(row) for row in window_sketch.remove_later_copies(docs).collect()]
@@ -64,3 +64,11 @@ def test_later_copies_match_brute_force(spark, monkeypatch, broadcast, full):
 
 def test_nothing_in_gives_nothing_out(spark):
     assert window_sketch.remove_later_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_cells_survive_packing():
+    counted = np.array([0, 0, 0, 254, 255, 256, 65535, 65536, 65536 + 510, 1 << 28, (1 << 29) - 1], np.uint32)
+    packed = window_sketch.pack_cells(counted)
+    cells = [number * 65536 + cell for number, data in zip(*(column.to_pylist() for column in packed.columns))
+             for cell in window_sketch.unpack_cells(np.frombuffer(data, np.uint8)).tolist()]
+    assert cells == counted[1:].tolist()
