@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +95,20 @@ def unpack_cells(data: np.ndarray) -> np.ndarray:
     return np.cumsum(data, dtype=np.int64)[data != 255]
 
 
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8)
+
+
+class PackedBits:
+    """Bits that are sent compressed and arrive as an array."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __reduce__(self):
+        return _unpack, (pa.compress(self.bits.tobytes(), "zstd", asbytes=True), self.bits.nbytes)
+
+
 def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
@@ -127,12 +142,12 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from finish()
 
 
-def repeated_cells(docs: DataFrame, text: str, earlier) -> np.ndarray:
+def repeated_cells(docs: DataFrame, text: str, earlier: list[Broadcast]) -> np.ndarray:
     """Return a bit for each cell of the merged sketch: whether it counts two windows or more.
 
-    ``earlier`` is a broadcast list of sketches; what does not repeat in them is not counted.
+    ``earlier`` has the broadcast sketches before this one; what does not repeat in them is not counted.
     """
-    merged = (docs.select(text).mapInArrow(lambda batches: _sketch_partition(batches, earlier.value),
+    merged = (docs.select(text).mapInArrow(lambda batches: _sketch_partition(batches, [bits.value for bits in earlier]),
                                            "slice int, cells binary")
               .repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(_merge_sketches, "slice int, repeated binary")).toArrow()
@@ -175,17 +190,15 @@ def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     ``runs``, an array of (first, last) with the first window of a run and the one
     after its last; rows without any are missing.
     """
-    context = docs.sparkSession.sparkContext
-    sketches: list[np.ndarray] = []
-    shared = context.broadcast(sketches)
+    shared: list[Broadcast] = []
     for _ in range(SKETCHES):
-        sketches = [*sketches, repeated_cells(docs, text, shared)]
-        shared = context.broadcast(sketches)
+        bits = repeated_cells(docs, text, shared)
+        shared = [*shared, docs.sparkSession.sparkContext.broadcast(PackedBits(bits))]
     named = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
                         F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     listed = store(map_texts(named, "text", ["key", "content"],
                              "passages array<struct<passage:bigint,at:int,windows:array<bigint>>>",
-                             lambda texts: passages(texts, shared.value)).where(F.size("passages") > 0))
+                             lambda texts: passages(texts, [bits.value for bits in shared])).where(F.size("passages") > 0))
     found = listed.select("key", "content", F.inline("passages"))
     # The first document with a passage stands for all others: it alone may have the windows first.
     owners = store(found.groupBy("passage").agg(F.min("key").alias("first"), F.any_value("windows").alias("windows")))
