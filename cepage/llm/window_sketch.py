@@ -33,11 +33,11 @@ ROW_BITS = 28
 # Cells are merged in slices of this many.
 SLICE_BITS = 16
 # A partition's sketch is passed on after this many windows.
-SKETCHED_WINDOWS = 4 << 20
+SKETCHED_WINDOWS = 2 << 20
 # A passage ends before one window in so many.
 PASSAGE_WINDOWS = 16
-# Removed passages that every executor may hold; more are joined by shuffling the texts.
-BROADCAST_PASSAGES = 500_000
+# Removed runs of windows that every executor may hold; more are joined by shuffling the texts.
+BROADCAST_RUNS = 500_000
 NO_KEY = 2**63 - 1
 
 _ROW_MASK = np.uint64((1 << ROW_BITS) - 1)
@@ -78,14 +78,14 @@ def pack_cells(counted: np.ndarray) -> pa.RecordBatch:
     counted = np.sort(counted)
     wanted = np.ones(len(counted), bool)
     wanted[2:] = counted[2:] != counted[:-2]
-    counted = counted[wanted].astype(np.int64)
-    numbers, firsts = np.unique(counted >> SLICE_BITS, return_index=True)
-    gaps = np.diff(counted, prepend=0)
-    gaps[firsts] = counted[firsts] & ((1 << SLICE_BITS) - 1)
-    ends = np.cumsum(gaps // 255 + 1)
+    counted = counted[wanted]
+    numbers, firsts = np.unique(counted >> np.uint32(SLICE_BITS), return_index=True)
+    gaps = np.diff(counted, prepend=np.uint32(0))
+    gaps[firsts] = counted[firsts] & np.uint32((1 << SLICE_BITS) - 1)
+    ends = np.cumsum(gaps // np.uint32(255) + np.uint32(1), dtype=np.int64)
     data = np.full(ends[-1], 255, np.uint8)
-    data[ends - 1] = gaps % 255
-    offsets = np.append(np.append(0, ends)[firsts], ends[-1]).astype(np.int32)
+    data[ends - 1] = gaps % np.uint32(255)
+    offsets = np.append(np.where(firsts > 0, ends[firsts - 1], 0), ends[-1]).astype(np.int32)
     return pa.record_batch([pa.array(numbers.astype(np.int32)), pa.Array.from_buffers(
         pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(data)])], names=["slice", "cells"])
 
@@ -110,18 +110,24 @@ class PackedBits:
 
 
 def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    held: list[np.ndarray] = []
+    size = 0
+
+    def finish():
+        hashes = np.concatenate(held)
+        for row in (0, 1):
+            yield pack_cells(cells(hashes, len(earlier))[row])
+
     for batch in batches:
         for texts in text_blocks(batch.column(0)):
             hashes, _, _ = _windows(texts)
-            hashes = hashes[seeming_repeated(hashes, earlier)]
-            held += cells(hashes, len(earlier))
-            size += len(hashes)
+            held.append(hashes[seeming_repeated(hashes, earlier)])
+            size += len(held[-1])
             if size >= SKETCHED_WINDOWS:
-                yield pack_cells(np.concatenate(held))
+                yield from finish()
                 held, size = [], 0
     if size:
-        yield pack_cells(np.concatenate(held))
+        yield from finish()
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +193,8 @@ def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """Find the windows whose words also start in a document with a smaller key.
 
     Returns ``key`` (``NO_KEY`` for null), ``content`` (a hash of the text) and
-    ``runs``, an array of (first, last) with the first window of a run and the one
-    after its last; rows without any are missing.
+    ``firsts`` and ``lasts``, the first window of each run and the one after its
+    last, both ascending; rows without any are missing.
     """
     shared: list[Broadcast] = []
     for _ in range(SKETCHES):
@@ -214,7 +220,11 @@ def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     later = store(found.join(known, "passage")
                   .select("key", "content", F.when(F.col("key") > F.col("first"), whole).otherwise(some).alias("runs"))
                   .where("runs is not null")
-                  .groupBy("key", "content").agg(F.flatten(F.collect_set("runs")).alias("runs")))
+                  .groupBy("key", "content").agg(F.flatten(F.collect_set("runs")).alias("runs"))
+                  # Where one run ends and the next begins, the two are one.
+                  .select("key", "content",
+                          F.array_sort(F.array_except("runs.first", "runs.last")).alias("firsts"),
+                          F.array_sort(F.array_except("runs.last", "runs.first")).alias("lasts")))
     discard(listed)
     discard(owners)
     return later
@@ -252,12 +262,12 @@ def remove_later_copies(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ``key`` must be an integer.  Windows are told apart by 64-bit hashes.
     """
     later = later_windows(docs, text, key)
-    held = later.agg(F.sum(F.size("runs"))).first()[0] or 0
-    if held <= BROADCAST_PASSAGES:
+    held = later.agg(F.sum(F.size("firsts"))).first()[0] or 0
+    if held <= BROADCAST_RUNS:
         later = F.broadcast(later)
     named = docs.select(F.col(key).alias("own"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),
                         F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    joined = named.join(later, ["key", "content"], "left").select("own", "text", "runs")
+    joined = named.join(later, ["key", "content"], "left").select("own", "text", "firsts", "lasts")
 
     def remove(batches):
         for batch in batches:
@@ -265,8 +275,8 @@ def remove_later_copies(docs: DataFrame, text: str = "text", key: str = "doc_id"
                 part = batch.slice(texts.first_row, len(texts.starts))
                 counts = part.column(2).value_lengths().fill_null(0).to_numpy()
                 rows_of = np.repeat(np.arange(len(counts)), counts)
-                runs = part.column(2).flatten().flatten()
-                total, removed, data, sizes = keep_words(texts, rows_of, *(end.to_numpy() for end in runs))
+                first, last = (part.column(i).flatten().to_numpy() for i in (2, 3))
+                total, removed, data, sizes = keep_words(texts, rows_of, first, last)
                 ends = np.cumsum(sizes)
                 kept = [data[end - size:end - 1].tobytes() if size else b"" for end, size in zip(ends, sizes)]
                 yield pa.record_batch([

@@ -49,10 +49,10 @@ def odd_rows(seed):
                    (903, "few words"), (904, "long " * 3000)]
 
 
-@pytest.mark.parametrize("broadcast", [0, window_sketch.BROADCAST_PASSAGES])
+@pytest.mark.parametrize("broadcast", [0, window_sketch.BROADCAST_RUNS])
 @pytest.mark.parametrize("full", [False, True])
 def test_later_copies_match_brute_force(spark, monkeypatch, broadcast, full):
-    monkeypatch.setattr(window_sketch, "BROADCAST_PASSAGES", broadcast)
+    monkeypatch.setattr(window_sketch, "BROADCAST_RUNS", broadcast)
     if full:  # every window seems to repeat
         bits = np.full(1 << (window_sketch.ROW_BITS - 2), 255, np.uint8)
         monkeypatch.setattr(window_sketch, "repeated_cells", lambda docs, text, earlier: bits)
