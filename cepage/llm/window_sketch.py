@@ -27,9 +27,10 @@ from cepage.llm.textarrays import Texts, gather_ranges, hash_spans, mix, shingle
 from cepage.session import discard, store
 
 WINDOW_WORDS = 13
-SKETCHES = 2
-# A window has one cell in each of two rows of this many cells.
-ROW_BITS = 28
+# Rows of the first and of the second sketch; a window has one cell in each row.
+SKETCH_ROWS = (1, 2)
+# Cells of a sketch, as a power of two.
+CELL_BITS = 29
 # Cells are merged in slices of this many.
 SLICE_BITS = 16
 # A partition's sketch is passed on after this many windows.
@@ -40,8 +41,6 @@ PASSAGE_WINDOWS = 16
 BROADCAST_RUNS = 500_000
 NO_KEY = 2**63 - 1
 
-_ROW_MASK = np.uint64((1 << ROW_BITS) - 1)
-
 
 def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return hash and first word of every window, and the row of every word."""
@@ -49,12 +48,11 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *shingle_hashes(hash_spans(texts.data, starts, ends), rows, WINDOW_WORDS), rows
 
 
-def cells(hashes: np.ndarray, sketch: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each window's cell in the first and in the second row of a sketch."""
-    spread = mix(hashes + np.uint64(sketch))
-    first = (spread >> np.uint64(64 - ROW_BITS)).astype(np.uint32)
-    second = (spread & _ROW_MASK).astype(np.uint32) + np.uint32(1 << ROW_BITS)
-    return first, second
+def cells(hashes: np.ndarray, sketch: int, row: int) -> np.ndarray:
+    """Return each window's cell in one row of a sketch."""
+    bits = CELL_BITS + 1 - SKETCH_ROWS[sketch]
+    spread = mix(hashes + np.uint64(2 * sketch + row))
+    return (spread >> np.uint64(64 - bits)).astype(np.uint32) + np.uint32(row << bits)
 
 
 def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -65,8 +63,8 @@ def seeming_repeated(hashes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarr
     """Return which windows count two or more in all sketches."""
     near = np.arange(len(hashes))
     for number, bits in enumerate(sketches):
-        for row in (0, 1):
-            near = near[_is_set(bits, cells(hashes[near], number)[row])]
+        for row in range(SKETCH_ROWS[number]):
+            near = near[_is_set(bits, cells(hashes[near], number, row))]
     return near
 
 
@@ -106,7 +104,7 @@ class PackedBits:
         self.bits = bits
 
     def __reduce__(self):
-        return _unpack, (pa.compress(self.bits.tobytes(), "zstd", asbytes=True), self.bits.nbytes)
+        return _unpack, (pa.compress(pa.py_buffer(self.bits), "zstd", asbytes=True), self.bits.nbytes)
 
 
 def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +113,8 @@ def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarra
 
     def finish():
         hashes = np.concatenate(held)
-        for row in (0, 1):
-            yield pack_cells(cells(hashes, len(earlier))[row])
+        for row in range(SKETCH_ROWS[len(earlier)]):
+            yield pack_cells(cells(hashes, len(earlier), row))
 
     for batch in batches:
         for texts in text_blocks(batch.column(0)):
@@ -158,7 +156,7 @@ def repeated_cells(docs: DataFrame, text: str, earlier: list[Broadcast]) -> np.n
               .repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(_merge_sketches, "slice int, repeated binary")).toArrow()
     width = 1 << (SLICE_BITS - 3)
-    bits = np.zeros(1 << (ROW_BITS + 1 - 3), np.uint8)
+    bits = np.zeros(1 << (CELL_BITS - 3), np.uint8)
     for number, held in zip(merged.column(0).to_pylist(), merged.column(1)):
         bits[number * width:(number + 1) * width] = np.frombuffer(held.as_buffer(), np.uint8)
     return bits
@@ -197,7 +195,7 @@ def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     last, both ascending; rows without any are missing.
     """
     shared: list[Broadcast] = []
-    for _ in range(SKETCHES):
+    for _ in SKETCH_ROWS:
         bits = repeated_cells(docs, text, shared)
         shared = [*shared, docs.sparkSession.sparkContext.broadcast(PackedBits(bits))]
     named = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),

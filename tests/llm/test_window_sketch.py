@@ -54,7 +54,7 @@ def odd_rows(seed):
 def test_later_copies_match_brute_force(spark, monkeypatch, broadcast, full):
     monkeypatch.setattr(window_sketch, "BROADCAST_RUNS", broadcast)
     if full:  # every window seems to repeat
-        bits = np.full(1 << (window_sketch.ROW_BITS - 2), 255, np.uint8)
+        bits = np.full(1 << (window_sketch.CELL_BITS - 3), 255, np.uint8)
         monkeypatch.setattr(window_sketch, "repeated_cells", lambda docs, text, earlier: bits)
     rows = odd_rows(4)
     docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA + ", first string").repartition(5)
