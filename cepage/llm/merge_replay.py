@@ -1,4 +1,4 @@
-"""Byte-level BPE by replaying the merges over all new words of a batch at once.
+"""Byte-level BPE by replaying the merges over all new words of a block of texts at once.
 
 An inverted index from token pair to word positions yields, rank by rank, every
 place where a merge applies; only the two neighbours of a merged pair are looked
@@ -302,44 +302,25 @@ def encode_column(column: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray
     Yields the first row, all ids of the block, and the number of ids of each row.
     """
     lexicon = _lexicon(path)
-    if len(lexicon.hashes) > LEXICON_WORDS:
-        lexicon.clear()
-    split = []
-    unseen: dict[str, list[np.ndarray]] = {"hashes": [], "words": [], "lengths": []}
     for texts in text_blocks(column):
+        if len(lexicon.hashes) > LEXICON_WORDS:
+            lexicon.clear()
         starts = split_words(texts)
+        if not len(starts):
+            yield texts.first_row, np.zeros(0, np.int32), np.zeros(len(texts.starts), np.int64)
+            continue
         ends = np.append(starts[1:], texts.size)
-        hashes = hash_spans(texts.data, starts, ends)
-        per_row = np.searchsorted(starts, texts.ends) - np.searchsorted(starts, texts.starts)
-        order = np.argsort(hashes)
-        ordered = hashes[order]
-        distinct = np.empty(len(hashes), bool)
-        if len(hashes):
-            distinct[0] = True
-            np.not_equal(ordered[1:], ordered[:-1], out=distinct[1:])
-        numbers = np.empty(len(hashes), np.int32)
-        numbers[order] = np.cumsum(distinct) - 1
-        sample = order[distinct]
-        split.append((texts.first_row, hashes[sample], numbers, per_row))
-        new = sample[~lexicon.find(hashes[sample])[1]]
-        lengths = ends[new] - starts[new]
-        unseen["hashes"].append(hashes[new])
-        unseen["words"].append(texts.data[gather_ranges(starts[new], lengths)])
-        unseen["lengths"].append(lengths)
-    if not split:
-        return
-    hashes, words, lengths = (np.concatenate(unseen[part]) for part in ("hashes", "words", "lengths"))
-    if len(hashes):
-        _, first = np.unique(hashes, return_index=True)
-        firsts = np.cumsum(lengths) - lengths
-        lexicon.learn(hashes[first], words[gather_ranges(firsts[first], lengths[first])], lengths[first])
-    for first_row, known, numbers, per_row in split:
-        at = lexicon.find(known)[0][numbers]
+        hashes, places, numbers = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
+        new = ~lexicon.find(hashes)[1]
+        if new.any():
+            firsts = starts[places[new]]
+            lengths = ends[places[new]] - firsts
+            lexicon.learn(hashes[new], texts.data[gather_ranges(firsts, lengths)], lengths)
+        at = lexicon.find(hashes)[0][numbers]
         counts = lexicon.counts[at]
-        ids = lexicon.ids[gather_ranges(lexicon.firsts[at], counts)]
         before = np.append(0, np.cumsum(counts))
-        row_ends = np.cumsum(per_row)
-        yield first_row, ids, before[row_ends] - before[row_ends - per_row]
+        bounds = np.searchsorted(starts, np.append(texts.starts, texts.size))
+        yield texts.first_row, lexicon.ids[gather_ranges(lexicon.firsts[at], counts)], np.diff(before[bounds])
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -224,8 +224,63 @@ def test_reordered_passages_are_found(spark):
 
 
 def test_longest_tile_wins():
-    item, text = np.array([0, 1, 2, 0]), np.array([10, 11, 12, 40])
-    assert string_tiling.greedy_tiles(item, text) == [(0, 10, 7)]
+    item, text, sizes = np.array([0, 0]), np.array([10, 40]), np.array([7, 5])
+    assert string_tiling.greedy_tiles(item, text, sizes) == [(0, 10, 7)]
+
+
+def coverage_by_hand(item, text):
+    """Greedy string tiling as published: take the longest match of free words until none has five."""
+    free_item, free_text, covered = [True] * len(item), [True] * len(text), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for t in range(len(text)):
+                n = 0
+                while (i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n]
+                       and free_item[i + n] and free_text[t + n]):
+                    n += 1
+                best = max(best, (n, -i, -t))
+        n, i, t = best[0], -best[1], -best[2]
+        if n < 5:
+            return covered / len(item)
+        free_item[i:i + n] = free_text[t:t + n] = [False] * n
+        covered += n
+
+
+def leaks_of(texts, items):
+    benchmark = string_tiling.build_benchmark(list(range(len(items))), pa.array(items))
+    return [dict(found) for block in text_blocks(pa.array(texts)) for found in string_tiling.leaked_items(block, benchmark)]
+
+
+def test_tiles_match_brute_force():
+    chance = random.Random(12)
+
+    def text(longest):
+        return " ".join(chance.choices("ab" if chance.random() < 0.3 else "abcdefg", k=chance.randint(0, longest)))
+
+    items = [text(30) for _ in range(12)]
+    texts = [text(40) + " " + " ".join(chance.choice(items).split()[chance.randint(0, 4):]) for _ in range(60)]
+    for words, found in zip(map(str.split, texts), leaks_of(texts, items)):
+        for number, item in enumerate(map(str.split, items)):
+            if len(item) >= 5:
+                share = coverage_by_hand(item, words)
+                assert found.get(number, 0) == (share if share >= 0.5 else 0)
+            else:
+                assert (number in found) == (item == words and bool(item))
+
+
+def test_text_that_repeats_itself():
+    same, other = "same " * 100_000, "one two three four five six " * 10_000
+    assert leaks_of([same, "same " * 40_000 + other, other], [same]) == [{0: 1.0}, {}, {}]
+    assert leaks_of(["Yes, or no!", "yes or no then"], ["yes or no"]) == [{0: 1.0}, {}]
+
+
+def test_benchmark_is_searched_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(string_tiling, "SLICE_BYTES", 40)
+    items = [(n, f"item {n} asks for word {n} and {n} more") for n in range(9)]
+    docs = spark.createDataFrame([(n, f"here {text} there") for n, text in items] + [(20, "clean"), (21, None)], SCHEMA)
+    found = string_tiling.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {**{n: [n] for n in range(9)}, 20: [], 21: []}
 
 
 def made_up_texts(count, marked, seed):
