@@ -19,18 +19,19 @@ def map_texts(docs: DataFrame, text: str, kept: Sequence[str], added: str,
     Every input row gives one row, in order.
     """
     fresh = StructType.fromDDL(added)
+    # A text that is kept is sent to the function once.
+    place = kept.index(text) if text in kept else len(kept)
     schema = StructType([docs.schema[name] for name in kept] + fresh.fields)
     names = schema.names
 
     def run(batches):
         for batch in batches:
-            for texts in text_blocks(batch.column(len(kept))):
+            for texts in text_blocks(batch.column(place)):
                 arrays = [column.slice(texts.first_row, len(texts.starts)) for column in batch.columns[:len(kept)]]
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts)]
                 yield pa.record_batch(arrays + made, names=names)
 
-    mapped = docs.select(*[docs[f"`{name}`"] for name in kept], docs[f"`{text}`"].alias(free_name(docs, "text_read")))
-    return mapped.mapInArrow(run, schema)
+    return docs.select(*[docs[f"`{name}`"] for name in [*kept, text][:max(len(kept), place + 1)]]).mapInArrow(run, schema)
 
 
 def free_name(docs: DataFrame, name: str) -> str:

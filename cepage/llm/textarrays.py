@@ -1,6 +1,6 @@
 """Texts of an Arrow column as one byte array, with vectorised spans and hashes.
 
-Tasks hold a few megabytes of text at a time, so memory does not depend on how
+Tasks work on a megabyte of text at a time, so memory does not depend on how
 many rows an Arrow batch has; a single longer text forms a block of its own.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 PADDING = 8
 LONG_SPAN = 2048
 
