@@ -14,13 +14,19 @@ fits the same formula and scores rows without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cepage.operators import classes, features
 from cepage.operators.models import MissingClassError, decode
+from cepage.session import discard, store
 
 
 def label_table(train: DataFrame, label: str) -> DataFrame:
@@ -85,9 +91,57 @@ def fit_and_score(train: DataFrame, test: DataFrame, tokens: str, label: str, vo
             .drop("_counts", "rawPrediction"))
 
 
+def _fold_model(counts: pd.DataFrame, sizes: pd.Series, vocabulary: dict[str, int], smoothing: float,
+                spark: SparkSession, **outputs) -> NaiveBayesModel:
+    """Fit naive Bayes on one row per class: its mean counts, weighted by its number of rows."""
+    means = []
+    for place, (label, size) in enumerate(sizes.items()):
+        own = counts[counts["label"] == label]
+        terms = own["term"].map(vocabulary)
+        means.append((float(place), float(size), Vectors.sparse(
+            max(len(vocabulary), 1), dict(zip(terms.tolist(), (own["count"] / size).tolist())))))
+    rows = spark.createDataFrame(means, ["label", "weight", "counts"])
+    return NaiveBayes(featuresCol="counts", labelCol="label", weightCol="weight", smoothing=smoothing,
+                      modelType="multinomial", **outputs).fit(rows)
+
+
+def cross_validate(rows: DataFrame, tokens: str, label: str, fold: str, folds: int, grid: Sequence[float],
+                   vocab_size: int = 4000) -> list[list[float]]:
+    """Accuracy on each fold, for each smoothing, of the model fitted on the other folds.
+
+    The corpus is counted once, by fold, class and term.  The counts for a fold's
+    model are those of all folds less its own.  Only terms that may be in a fold's
+    vocabulary reach the driver: for each class at most ``vocab_size`` for each fold.
+    """
+    spark = rows.sparkSession
+    counted = store(rows.select(F.col(fold).alias("fold"), F.col(label).alias("label"), F.explode(tokens).alias("term"))
+                    .groupBy("fold", "label", "term").agg(F.count(F.lit(1)).alias("count")))
+    sizes = rows.groupBy(F.col(fold).alias("fold"), F.col(label).alias("label")).count().toPandas()
+    accuracies: list[list[float]] = [[] for _ in grid]
+    for held in range(folds):
+        others = counted.where(F.col("fold") != held)
+        top = (others.groupBy("term").agg(F.sum("count").alias("total"))
+               .orderBy(F.desc("total"), "term").limit(vocab_size))
+        vocabulary = {row.term: i for i, row in enumerate(top.orderBy(F.desc("total"), "term").collect())}
+        words = spark.createDataFrame([(term,) for term in vocabulary], "term string")
+        counts = (others.join(F.broadcast(words), "term").groupBy("label", "term")
+                  .agg(F.sum("count").alias("count")).toPandas())
+        own = sizes[sizes["fold"] != held].groupby("label")["count"].sum().reset_index()
+        own = own.sort_values(["count", "label"], ascending=[False, True]).set_index("label")["count"]
+        counter = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol=tokens, outputCol="counts")
+        scored = counter.transform(rows.where(F.col(fold) == held).select(tokens, label))
+        right = []
+        for place, smoothing in enumerate(grid):
+            outputs = {f"{kind}Col": f"{kind}_{place}" for kind in ("prediction", "probability", "rawPrediction")}
+            scored = _fold_model(counts, own, vocabulary, smoothing, spark, **outputs).transform(scored)
+            right.append(F.avg((decode(F.col(f"prediction_{place}"), own.index.tolist()) == F.col(label)).cast("double")))
+        for row, accuracy in zip(accuracies, scored.agg(*right).first()):
+            row.append(float(accuracy))
+    discard(counted)
+    return accuracies
+
+
 def decode_index(value: Column, labels: list) -> Column:
     """0-based index of ``value`` in ``labels`` as a double (null when absent)."""
-    expr = F.lit(None).cast("double")
-    for i, name in reversed(list(enumerate(labels))):
-        expr = F.when(value == F.lit(name), F.lit(float(i))).otherwise(expr)
-    return expr
+    place = F.array_position(F.array(*[F.lit(name) for name in labels]), value)
+    return F.when(place > 0, (place - 1).cast("double"))

@@ -8,10 +8,15 @@ rows.  A table of very many classes is joined by shuffling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cepage.functions.positions import with_global_position
+from cepage.operators.rows import is_missing
 from cepage.session import broadcast_if_small, store
 
 # A class needs more than this many rows, whatever the size of the table.  The
@@ -86,3 +91,20 @@ def index_by_frequency(df: DataFrame, col: str, out: str, freq: str = "frequency
     order = [F.col(freq).desc(), F.col(col).asc()]
     return (with_global_position(counts, order, "_pos")
             .select(col, freq, (F.col("_pos") - 1).cast("double").alias(out)))
+
+
+def threshold_report(df: DataFrame, label: str, unused: Sequence[str] = ()) -> DataFrame:
+    """For every class size: the classes of that size or more, their rows, and those without a missing value.
+
+    Columns in ``unused`` may have missing values.  Running totals go over the
+    distinct sizes, of which a table of n rows has fewer than the root of 2 n.
+    """
+    complete = reduce(and_, (~is_missing(df, name) for name in df.columns if name not in unused))
+    total = df.count()  # one scalar
+    sizes = (df.where(F.col(label).isNotNull()).groupBy(label)
+             .agg(F.count(F.lit(1)).alias("class_size"), F.count_if(complete).alias("complete"))
+             .groupBy("class_size").agg(F.count(F.lit(1)).alias("classes"), F.sum("complete").alias("complete")))
+    larger = Window.orderBy(F.desc("class_size"))
+    reviews = F.sum(F.col("class_size") * F.col("classes")).over(larger)
+    return sizes.select("class_size", F.sum("classes").over(larger).alias("varieties"), reviews.alias("reviews"),
+                        (reviews / total).alias("review_share"), F.sum("complete").over(larger).alias("complete_reviews"))

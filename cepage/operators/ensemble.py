@@ -9,12 +9,12 @@ aggregate combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def confidence(probability: str = "probability"):
-    return F.array_max(F.col(probability))
+def confidence(probability: Column) -> Column:
+    return F.array_max(probability)
 
 
 def max_confidence(scores: DataFrame, row_key: str, member: str, members: list[str],
@@ -31,7 +31,7 @@ def max_confidence(scores: DataFrame, row_key: str, member: str, members: list[s
     tie = [(-F.col(tie_key)).alias("_tie")] if tie_key else []
     ranked = scores.where(F.col(member).isin(members)).select(
         row_key,
-        F.struct(confidence(probability).alias("confidence"), (-rank).alias("_rank"), *tie,
+        F.struct(confidence(F.col(probability)).alias("confidence"), (-rank).alias("_rank"), *tie,
                  F.col(member).alias(member), *[F.col(c) for c in carry]).alias("_best"))
     best = ranked.groupBy(row_key).agg(F.max("_best").alias("_best"))
     return best.select(row_key, F.col(f"_best.{member}").alias(member), F.col("_best.confidence").alias("confidence"),

@@ -15,14 +15,21 @@ terms, checked) to build a ``CountVectorizerModel``, and label lists.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import (
-    CountVectorizerModel, HashingTF, IDF, MinMaxScaler, PCA, StringIndexerModel,
+    CountVectorizerModel, HashingTF, IDF, MinMaxScaler, PCAModel, StringIndexerModel,
     VectorAssembler, VectorIndexer,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.util import Identifiable
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cepage.session import broadcast_if_small, store
+
 
 def sparse_parts(vector: Column, keep_stored_zeros: bool = False) -> Column:
     """A vector's (size, indices, values) of its non-zero slots, ascending.
@@ -99,6 +106,23 @@ def term_idf(df: DataFrame, tokens: str, vocab: DataFrame) -> DataFrame:
                        F.log(F.lit(n_rows + 1.0) / (F.col("doc_count") + 1)).alias("idf"))
 
 
+def term_lift(df: DataFrame, label: str, tokens: str) -> DataFrame:
+    """Per class and term that it uses: rows, their share of the class, the share of all rows, and lift.
+
+    Rows are counted by class and term once; class and term totals follow from
+    that sparse table, so no row is read again.
+    """
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    total = df.count()  # one scalar
+    used = store(df.select(label, F.explode(F.array_distinct(tokens)).alias("term"))
+                 .groupBy(label, "term").agg(F.count(F.lit(1)).alias("reviews")))
+    overall = used.groupBy("term").agg((F.sum("reviews") / total).alias("overall_share"))
+    return (used.join(broadcast_if_small(store(sizes)), label).join(overall, "term")
+            .withColumn("variety_share", F.col("reviews") / F.col("_size"))
+            .select(label, "term", "reviews", "variety_share", "overall_share",
+                    (F.col("variety_share") / F.col("overall_share")).alias("lift")))
+
+
 def category_indexer(index_table: DataFrame, value: str, index: str, inp: str, out: str,
                      handle_invalid: str = "error") -> StringIndexerModel:
     """A ``StringIndexerModel`` whose labels follow a fitted index table."""
@@ -119,11 +143,27 @@ def to_array(vector: str) -> Column:
     return vector_to_array(F.col(vector))
 
 
-def pca(df: DataFrame, inp: str, out: str, k: int = 500, width: int | None = None):
+def principal_axes(df: DataFrame, inp: str) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues, descending, and eigenvectors (as columns) of a vector column's sample covariance.
+
+    The covariance is summed over the rows' non-zero slots on the cluster; the
+    driver solves one symmetric matrix of the vectors' width.
+    """
+    rows = MLUtils.convertVectorColumnsFromML(df.select(inp), inp)
+    values, axes = np.linalg.eigh(RowMatrix(rows).computeCovariance().toArray())
+    return np.maximum(values[::-1], 0.0), axes[:, ::-1]
+
+
+def pca(df: DataFrame, inp: str, out: str, k: int = 500) -> PCAModel:
     """Fit PCA with ``k`` capped at the vector width (no centring, as Spark's PCA)."""
-    if width is None:
-        width = len(df.select(inp).head()[0])
-    return PCA(k=min(k, width), inputCol=inp, outputCol=out).fit(df)
+    values, axes = principal_axes(df, inp)
+    width = len(values)
+    k = min(k, width)
+    model = PCAModel._create_from_java_class(
+        "org.apache.spark.ml.feature.PCAModel", Identifiable().uid,
+        DenseMatrix(width, k, axes[:, :k].T.reshape(-1)), DenseVector(values[:k] / (values.sum() or 1.0)))
+    model._set(k=k)
+    return model.setInputCol(inp).setOutputCol(out)
 
 
 def vector_indexer(df: DataFrame, inp: str, out: str, max_categories: int = 20):

@@ -82,3 +82,31 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temp view, replacing one of the same name, and read it back."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def is_missing(df: DataFrame, name: str) -> Column:
+    """Whether a column is null, or NaN where it holds floating numbers."""
+    null = F.col(f"`{name}`").isNull()
+    return null | F.isnan(f"`{name}`") if df.schema[name].dataType.typeName() in ("float", "double") else null
+
+
+def missing_value_report(df: DataFrame) -> DataFrame:
+    """Per column, most often missing first: missing and blank values, and complete rows without the columns before it.
+
+    One pass counts missing values, a second the last column that each row lacks.
+    """
+    spark, names = df.sparkSession, df.columns
+    texts = {field.name for field in df.schema if field.dataType.typeName() == "string"}
+    blank = {name: F.count_if(F.col(f"`{name}`").rlike("^[ \\t\\n\\x0B\\f\\r]*$")) if name in texts else F.lit(0) for name in names}
+    total, *counts = df.agg(F.count(F.lit(1)), *[F.count_if(is_missing(df, name)) for name in names],
+                            *blank.values()).first()
+    missing, blanks = dict(zip(names, counts)), dict(zip(names, counts[len(names):]))
+    order = sorted(names, key=lambda name: (-missing[name], name))
+    last = F.greatest(F.lit(0), *[F.when(is_missing(df, name), F.lit(i)) for i, name in enumerate(order, 1)])
+    lacking = dict(df.groupBy(last.alias("last")).count().collect())  # a row for each column at most
+    report, complete = [], lacking.get(0, 0)
+    for position, name in enumerate(order, 1):
+        report.append((position, name, missing[name], missing[name] / total if total else None, blanks[name], complete))
+        complete += lacking.get(position, 0)
+    return spark.createDataFrame(report, "position int, column_name string, missing bigint, missing_share double, "
+                                 "blank bigint, complete_rows bigint")

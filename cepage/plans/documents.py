@@ -1,4 +1,4 @@
-"""Naive Bayes over the shared ``documents`` table: language and quality.
+"""Classifiers over the shared ``documents`` table: language and quality.
 
 The smallest end-to-end path of the library: clean and tokenize text, split
 on a hash of ``doc_id``, fit a vocabulary, a class index and multinomial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cepage.functions import text as textfn
 from cepage.functions.keys import split_side
-from cepage.operators import bayes, classes
+from cepage.operators import bayes, classes, text_classifier
 from cepage.session import checkpoint_dir
 from cepage.sources import read_table
 
@@ -90,3 +90,10 @@ def classify_document_quality(spark: SparkSession, source_dir: str) -> DataFrame
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     scored = bayes.fit_and_score(train, test, "tokens", "quality", VOCABULARY_SIZE)
     return scored.select("doc_id", "quality", F.col("predicted_label").cast("int").alias("predicted_quality"))
+
+
+def classify_text(spark: SparkSession, source_dir: str, threshold: float = LANGUAGE_THRESHOLD) -> DataFrame:
+    """Predict each test document's language from its text, source and length."""
+    docs = read_table(spark, source_dir, "documents")
+    return text_classifier.classify_text(docs, "doc_id", "text", "lang", ["source"], ["n_chars"], threshold=threshold).select(
+        "doc_id", F.col("lang").alias("label"), "predicted_label", "probability")

@@ -131,35 +131,21 @@ def tf_idf(spark: SparkSession, source_dir: str, size: int = VOCABULARY_SIZE) ->
 
 def word2vec_model(corpus: DataFrame, tokens: str = "stemmed", size: int = WORD2VEC_SIZE,
                    seed: int = WORD2VEC_SEED):
-    """Skip-gram word vectors: window 5, words seen at least 5 times, one pass."""
-    parallel = corpus.sparkSession.sparkContext.defaultParallelism
-    return Word2Vec(vectorSize=size, windowSize=5, minCount=5, maxIter=1, seed=seed, numPartitions=parallel,
-                    inputCol=tokens, outputCol="_w2v_sum").fit(corpus)
-
+    """Skip-gram word vectors: window 5, words seen at least 5 times, one pass.
 
-def mean_word_vectors(df: DataFrame, model, tokens: str, out: str, size: int = WORD2VEC_SIZE) -> DataFrame:
-    """Mean of the vectors of a row's tokens that have one (zeros when none has).
-
-    Spark's ``Word2VecModel`` divides the sum by the number of all tokens; the
-    number of tokens with a vector comes from a ``CountVectorizerModel`` over
-    the word-vector vocabulary, and rescales it.
+    The model adds ``text_vec``, the mean over all tokens of a row; a word without
+    a vector counts as zeros.
     """
-    words = model.getVectors().select(F.col("word").alias("term"))
-    vocab = words.withColumn("term_index", F.lit(0))
-    known_counter = features.count_vectorizer(vocab, tokens, "_known_vec")
-    scored = known_counter.transform(model.transform(df))
-    known = F.aggregate(features.sparse_parts(F.col("_known_vec"))["values"], F.lit(0.0), lambda a, x: a + x)
-    total = F.size(F.col(tokens)).cast("double")
-    mean = F.when(known > 0, F.transform(features.to_array("_w2v_sum"), lambda x: x * total / known)) \
-        .otherwise(F.array_repeat(F.lit(0.0), size))
-    return scored.withColumn(out, mean).drop("_w2v_sum", "_known_vec")
+    parallel = corpus.sparkSession.sparkContext.defaultParallelism
+    return Word2Vec(vectorSize=size, windowSize=5, minCount=5, maxIter=1, seed=seed, numPartitions=parallel,
+                    inputCol=tokens, outputCol="text_vec").fit(corpus)
 
 
 def word2vec_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each review as the mean of its stemmed words' learned vectors."""
     corpus = review_corpus(spark, source_dir)
     model = word2vec_model(corpus)
-    return mean_word_vectors(corpus, model, "stemmed", "vector").select("review_id", "loaded_at", "vector")
+    return model.transform(corpus).select("review_id", "loaded_at", features.to_array("text_vec").alias("vector"))
 
 
 def fit_text_features(prepared: DataFrame, size: int = VOCABULARY_SIZE, text_features: str = "tfidf",
@@ -215,20 +201,16 @@ def review_features(spark: SparkSession, source_dir: str, threshold: float = cla
     """
     prepared = prepared_rows(spark, source_dir, threshold)
     if text_features == "word2vec":
-        model = word2vec_model(prepared)
-        feats = mean_word_vectors(prepared, model, "stemmed", "_w2v")
-        feats = features.to_vector(feats, "_w2v", "text_vec").drop("_w2v")
+        feats = word2vec_model(prepared).transform(prepared)
         country_table = classes.index_by_frequency(prepared, "country", "country_index")
         country = features.category_indexer(country_table, "country", "country_index", "country",
                                             "country_index")
         assembled = features.assemble(country.transform(feats), ["text_vec", "country_index", "points"],
                                       "features")
-        width = WORD2VEC_SIZE + 2
     else:
         assembled = assembled_features(prepared, text_features)
-        width = None
     assembled = _checkpointed(assembled.select("review_id", "loaded_at", LABEL, "features"))
-    model = features.pca(assembled, "features", "pca", k, width)
+    model = features.pca(assembled, "features", "pca", k)
     # row_id tells apart re-delivered identical rows; the checkpoint fixes it.
     return _checkpointed(model.transform(assembled).select(
         F.monotonically_increasing_id().alias("row_id"), "review_id", "loaded_at", LABEL, "pca"))
@@ -240,6 +222,20 @@ def build_review_features(spark: SparkSession, source_dir: str, threshold: float
     return feats.select("review_id", "loaded_at", LABEL, features.to_array("pca").alias("pca"))
 
 
+def choose_pca_width(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
+    """For each number of components, the share of the features' variance that they keep."""
+    assembled = _checkpointed(assembled_features(prepared_rows(spark, source_dir, threshold)).select("features"))
+    values, _ = features.principal_axes(assembled, "features")  # at most the vectors' width
+    total = values.sum()
+    kept = (values.cumsum() / total).tolist() if total > 0 else [None] * len(values)
+    return spark.createDataFrame(list(enumerate(kept, 1)), "k int, variance_kept double")
+
+
+def variety_term_lift(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
+    """How much more often each variety's reviews use a term than all reviews do."""
+    return features.term_lift(prepared_rows(spark, source_dir, threshold), LABEL, "stemmed")
+
+
 def _embedding_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     emb = read_table(spark, source_dir, "embeddings")
     clean = emb.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull()))

@@ -8,6 +8,7 @@ cross-validation come from a second hash of ``review_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepage.functions.keys import fold_of, split_side
-from cepage.operators import bayes, classes, ensemble, features, metrics
+from cepage.operators import bayes, classes, ensemble, features, metrics, text_classifier
 from cepage.operators import models as m
+from cepage.operators.rows import UNUSED_REVIEW_COLUMNS, cast_columns, drop_columns, drop_nulls
 from cepage.plans.features import index_label, prepared_rows, review_features
-from cepage.plans.reviews import LABEL
+from cepage.plans.reviews import LABEL, REVIEWS, TEXT
+from cepage.session import checkpoint_dir
 from cepage.sources import read_table
 
 FOLDS = 3
@@ -106,6 +109,67 @@ def word2vec_feature_classifier(spark: SparkSession, source_dir: str,
     return _predictions(model_input(spark, source_dir, threshold, "word2vec"), "logistic_regression")
 
 
+def reviews_by_role(df: DataFrame, categories: Sequence[str] = (), labelled: bool = True) -> DataFrame:
+    """Reviews that pass the rules for incomplete rows and points, in the form of ``text_classifier.by_role``.
+
+    Of the columns that classifiers do not use, those named in ``categories`` are
+    kept.  Without ``labelled`` the variety does not have to be there.
+    """
+    unused = [name for name in UNUSED_REVIEW_COLUMNS if name not in categories]
+    complete = drop_nulls(drop_columns(df if labelled else df.drop(LABEL), unused))
+    typed = cast_columns(complete).where(F.col("points").isNotNull())
+    keys = {"review_id": "review_id", "loaded_at": "loaded_at", **({LABEL: LABEL} if labelled else {})}
+    return text_classifier.by_role(typed, keys, TEXT, ["country", *categories], ["points"])
+
+
+class ReviewClassifier(NamedTuple):
+    """A fitted classifier, its varieties in label order, and all prepared reviews."""
+
+    model: PipelineModel
+    labels: list[str]
+    reviews: DataFrame
+
+
+def fit_review_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
+                          categories: Sequence[str] = ()) -> ReviewClassifier:
+    """Fit features on all prepared reviews, and logistic regression on the training side."""
+    df = read_table(spark, source_dir, REVIEWS)
+    labels = text_classifier.frequent_labels(df, LABEL, threshold)
+    if not labels:
+        raise ValueError(f"no {LABEL} has more than {threshold} rows; pass a lower threshold")
+    checkpoint_dir(spark)
+    label_index = bayes.decode_index(F.col(LABEL), labels)
+    prepared = (reviews_by_role(df.where(label_index.isNotNull()), categories).withColumn("label_index", label_index)
+                .withColumn("split", split_side(F.col("review_id"))).checkpoint())
+    train = prepared.where("split = 'train'")
+    m.require_classes(train, "label_index", len(labels))
+    return ReviewClassifier(text_classifier.fit_classifier(train, text_classifier.fit_features(prepared)), labels, prepared)
+
+
+def taster_feature_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
+                              categories: Sequence[str] = ("taster_twitter_handle",)) -> DataFrame:
+    """Test reviews scored with further categories beside the country, such as who tasted the wine."""
+    fitted = fit_review_classifier(spark, source_dir, threshold, categories)
+    scored = m.score(fitted.model, fitted.reviews.where("split = 'test'"), fitted.labels)
+    return scored.select("review_id", LABEL, F.col("predicted_label").alias("predicted_variety"), "probability")
+
+
+EXTRACTORS = {"count": "tfidf", "hash": "hashed", "word2vec": "word2vec"}
+
+
+def compare_feature_extractors(spark: SparkSession, source_dir: str,
+                               threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
+    """Test metrics of the same classifier on term counts, hashed terms and word vectors."""
+    found = None
+    for name, kind in EXTRACTORS.items():
+        data = model_input(spark, source_dir, threshold, kind)
+        scored = model_pipeline("logistic_regression", data.frame).fit(data.train).transform(data.test)
+        report = metrics.classification_report(scored.withColumn("extractor", F.lit(name)), ["extractor"], "label_index")
+        found = report if found is None else found.unionByName(report)
+    return found.select("extractor", F.col("n").alias("n_test"), "accuracy", "weighted_precision", "weighted_recall",
+                        "weighted_f1")
+
+
 class Tuned(NamedTuple):
     """The grid's settings with their mean accuracies, the best one's place, and its model."""
 
@@ -222,18 +286,19 @@ def variety_model_report(spark: SparkSession, source_dir: str, threshold: float
 def ensemble_variety_classifier(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
     """Each test review answered by the most confident of three base models."""
     data = model_input(spark, source_dir, threshold)
-    members = ["logistic_regression", "decision_tree", "random_forest"]
-    scored = None
-    for name in members:
-        model = model_pipeline(name, data.frame).fit(data.train)
-        s = (m.score(model, data.test, data.labels)
-             .select("row_id", "review_id", LABEL, "probability", "prediction", "predicted_label")
-             .withColumn("model", F.lit(name)))
-        scored = s if scored is None else scored.unionByName(s)
-    best = ensemble.max_confidence(scored, "row_id", "model", members,
-                                   carry=["review_id", LABEL, "predicted_label"])
-    return best.select("review_id", LABEL, F.col("predicted_label").alias("predicted_variety"),
-                       F.col("model").alias("chosen_model"), "confidence")
+    members = ("logistic_regression", "decision_tree", "random_forest")
+    indexer = fitted_indexer(data.frame, max_bins=32)
+    train, scored = indexer.transform(data.train), indexer.transform(data.test)
+    answers = []
+    for rank, name in enumerate(members):
+        outputs = {f"{kind}Col": f"{name}_{kind}" for kind in ("probability", "prediction", "rawPrediction")}
+        scored = m.estimator(name, **outputs).fit(train).transform(scored)
+        answers.append(F.struct(ensemble.confidence(features.to_array(f"{name}_probability")).alias("confidence"),
+                                F.lit(-rank).alias("rank"), F.lit(name).alias("model"),
+                                F.col(f"{name}_prediction").alias("prediction")))
+    best = scored.select("review_id", LABEL, F.greatest(*answers).alias("best"))
+    return best.select("review_id", LABEL, m.decode(F.col("best.prediction"), data.labels).alias("predicted_variety"),
+                       F.col("best.model").alias("chosen_model"), "best.confidence")
 
 
 def _nb_rows(spark: SparkSession, source_dir: str, threshold: float) -> DataFrame:
@@ -263,18 +328,12 @@ def cross_validate_naive_bayes(spark: SparkSession, source_dir: str, threshold:
     """Mean 3-fold accuracy of naive Bayes for each smoothing value; the best is marked."""
     rows = _nb_rows(spark, source_dir, threshold).where(F.col("split") == "train") \
         .withColumn("fold", fold_of(F.col("review_id"), FOLDS))
-    n_classes = rows.select(LABEL).distinct().count()
     m.require_classes_in_folds(rows, LABEL, "fold", FOLDS)
-    results = []
-    for s in grid:
-        accs = []
-        for f in range(FOLDS):
-            fit_part, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-            scored = bayes.fit_and_score(fit_part, held, "stemmed", LABEL, 4000, smoothing=s, n_classes=n_classes)
-            accs.append(scored.agg(F.avg((F.col("predicted_label") == F.col(LABEL)).cast("double"))).collect()[0][0])
-        results.append((float(s), [float(a) for a in accs], float(sum(accs) / len(accs))))
-    best = max(range(len(results)), key=lambda i: (results[i][2], -i))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(results)],
+    accuracies = bayes.cross_validate(rows, "stemmed", LABEL, "fold", FOLDS, grid, 4000)
+    means = [sum(row) / len(row) for row in accuracies]
+    best = means.index(max(means))
+    return spark.createDataFrame([(float(s), row, mean, i == best) for i, (s, row, mean) in
+                                  enumerate(zip(grid, accuracies, means))],
                                  "smoothing double, fold_accuracy array<double>, mean_accuracy double, best boolean")
 
 
@@ -289,7 +348,7 @@ def embedding_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     train, test = vecs.where(F.col("split") == "train"), vecs.where(F.col("split") == "test")
     out = None
     for name in ("logistic_regression", "decision_tree", "random_forest"):
-        model = model_pipeline(name, train).fit(train)
+        model = model_pipeline(name, vecs).fit(train)
         acc = (model.transform(test).agg(F.count(F.lit(1)).alias("n_test"),
                                          F.avg(metrics.correct("label_index")).alias("accuracy"))
                .select(F.lit(name).alias("model"), "n_test", "accuracy"))

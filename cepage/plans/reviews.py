@@ -285,6 +285,26 @@ def corpus_stem_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     return text.corpus_stem_dictionary(filtered, "filtered")
 
 
+def class_threshold_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every size a variety has: the varieties of that size or more, and their reviews."""
+    return classes.threshold_report(_reviews(spark, source_dir), LABEL, rows.UNUSED_REVIEW_COLUMNS)
+
+
+CLASS_THRESHOLD_REPORT_SQL = f"""
+WITH complete AS ({DROP_INCOMPLETE_ROWS_SQL}),
+sizes AS (
+  SELECT variety, count(*) AS size, (SELECT count(*) FROM complete c WHERE c.variety = r.variety) AS complete_reviews
+  FROM wine_reviews r WHERE variety IS NOT NULL GROUP BY variety)
+SELECT s.size::BIGINT AS class_size, count(*)::BIGINT AS varieties, sum(o.size)::BIGINT AS reviews,
+       sum(o.size) / (SELECT count(*) FROM wine_reviews) AS review_share, sum(o.complete_reviews)::BIGINT AS complete_reviews
+FROM (SELECT DISTINCT size FROM sizes) s JOIN sizes o ON o.size >= s.size GROUP BY s.size"""
+
+
+def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column: its missing and blank values, and the rows left complete once the worse columns are gone."""
+    return rows.missing_value_report(_reviews(spark, source_dir))
+
+
 def prepared_reviews(df: DataFrame, threshold: float = classes.CLASS_THRESHOLD, stem: bool = True) -> DataFrame:
     """The whole preparation path on a review DataFrame.
 

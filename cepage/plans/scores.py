@@ -289,21 +289,104 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
                     "micro_auc", "macro_auc"))
 
 
-def binned_roc_auc(spark: SparkSession, source_dir: str, split: str = "test", bins: int = 1 << 16) -> DataFrame:
-    """Per (model, class): ROC area from a fixed score histogram.
+def binned_roc_auc(spark: SparkSession, source_dir: str, split: str = "test") -> DataFrame:
+    """Per (model, class): ROC area from a histogram of scores; see ``roc.score_bin``.
 
-    Scores (probabilities in [0, 1]) fall into ``bins`` equal-width bins;
-    scores sharing a bin count as tied.  The histogram has at most ``bins``
-    rows per class, so the running sum over it is bounded whatever the row
-    count.
+    The number of bins is bounded whatever the row count.
     """
-    pairs = _pairs(spark, source_dir, split)
-    binned = pairs.withColumn(
-        "score", F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("double"))
+    binned = _pairs(spark, source_dir, split).withColumn("score", roc.score_bin(F.col("score")))
     out = roc.roc_auc(binned, ["model", "class_index"])
     return out.where((F.col("positives") > 0) & (F.col("negatives") > 0))
 
 
+def roc_curve_by_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC points and area per model, split and class, to set train beside test."""
+    keys = [*GROUP, "class_index"]
+    counts = store(roc.score_counts(_pairs(spark, source_dir, None), keys))
+    areas = roc.roc_auc(counts, keys).select(*keys, "auc")
+    return roc.roc_points(counts, keys).join(areas, keys).select(*keys, "point", "threshold", "fpr", "tpr", "auc")
+
+
+def confidence_calibration(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """Per model, split and bin of confidence: how confident the model is, and how often it is right."""
+    confidence = F.array_max("probability")
+    place = sum((confidence >= F.lit(i / bins)).cast("int") for i in range(1, bins))
+    return (labelled_scores(spark, source_dir).groupBy(*GROUP, place.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(confidence).alias("mean_confidence"),
+                 F.avg(metrics.correct("variety_index")).alias("accuracy")))
+
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+SELECT model, split, len(list_filter(range(1, 10), lambda i: list_max(probability) >= i / 10.0::DOUBLE))::INTEGER AS bin,
+       count(*)::BIGINT AS n, avg(list_max(probability)) AS mean_confidence,
+       avg((prediction = variety_index)::DOUBLE) AS accuracy
+FROM {SQL_LABELLED} GROUP BY ALL"""
+
+
+def latest_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each review's description as it landed last, even if null."""
+    reviews = read_table(spark, source_dir, "wine_reviews")
+    last = F.max_by(F.struct("description"), "loaded_at")
+    return reviews.groupBy("review_id").agg(last.alias("last")).select("review_id", "last.description")
+
+
+def review_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored prediction beside its review's text and the names of both classes."""
+    names = read_table(spark, source_dir, "score_classes")
+    true_names = names.select(F.col("class_index").cast("double").alias("variety_index"), "variety")
+    predicted = names.select(F.col("class_index").cast("double").alias("prediction"),
+                             F.col("variety").alias("predicted_variety"))
+    return (distinct_scores(spark, source_dir).join(latest_descriptions(spark, source_dir), "review_id", "left")
+            .join(true_names, "variety_index", "left").join(predicted, "prediction", "left")
+            .select("score_id", "review_id", "model", "split", "description", "variety", "variety_index", "probability",
+                    "prediction", "predicted_variety"))
+
+
+REVIEW_PREDICTIONS_SQL = f"""
+SELECT score_id, s.review_id, model, split, r.description, t.variety, variety_index, probability, prediction,
+       p.variety AS predicted_variety
+FROM {SQL_SCORES} s
+LEFT JOIN (SELECT DISTINCT ON (review_id) review_id, description FROM wine_reviews ORDER BY review_id, loaded_at DESC) r
+  ON s.review_id = r.review_id
+LEFT JOIN score_classes t ON s.variety_index = t.class_index
+LEFT JOIN score_classes p ON s.prediction = p.class_index"""
+
+
+def compare_model_pairs(spark: SparkSession, source_dir: str, split: str = "test") -> DataFrame:
+    """For every two models: on how many reviews both, one or neither is right."""
+    last = F.max_by(F.struct("prediction", metrics.correct("variety_index").alias("right")),
+                    F.struct("scored_at", -F.col("score_id")))
+    answers = (labelled_scores(spark, source_dir).where(F.col("split") == split)
+               .groupBy("review_id", "model").agg(last.alias("last")).select("review_id", "model", "last.*"))
+    a, b = answers.alias("a"), answers.alias("b")
+    right_a, right_b = F.col("a.right") == 1, F.col("b.right") == 1
+
+    def count(condition, name: str):
+        return F.count_if(condition).alias(name)
+
+    counts = (a.join(b, (F.col("a.review_id") == F.col("b.review_id")) & (F.col("a.model") < F.col("b.model")))
+              .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+              .agg(F.count(F.lit(1)).alias("n"), count(right_a & right_b, "both_right"), count(right_a & ~right_b, "only_a"),
+                   count(~right_a & right_b, "only_b"), count(~right_a & ~right_b, "both_wrong"),
+                   count(~right_a & ~right_b & (F.col("a.prediction") == F.col("b.prediction")), "same_wrong")))
+    apart = F.col("only_a") + F.col("only_b")
+    return counts.withColumn("chi_square", F.when(apart > 0, F.pow(F.col("only_a") - F.col("only_b"), 2) / apart))
+
+
+COMPARE_MODEL_PAIRS_SQL = f"""
+WITH answers AS (
+  SELECT DISTINCT ON (review_id, model) review_id, model, prediction, prediction = variety_index AS correct
+  FROM {SQL_LABELLED} WHERE split = 'test' ORDER BY review_id, model, scored_at DESC, score_id),
+counts AS (
+  SELECT a.model AS model_a, b.model AS model_b, count(*)::BIGINT AS n,
+         count_if(a.correct AND b.correct)::BIGINT AS both_right, count_if(a.correct AND NOT b.correct)::BIGINT AS only_a,
+         count_if(NOT a.correct AND b.correct)::BIGINT AS only_b,
+         count_if(NOT a.correct AND NOT b.correct)::BIGINT AS both_wrong,
+         count_if(NOT a.correct AND NOT b.correct AND a.prediction = b.prediction)::BIGINT AS same_wrong
+  FROM answers a JOIN answers b ON a.review_id = b.review_id AND a.model < b.model GROUP BY ALL)
+SELECT *, CASE WHEN only_a + only_b > 0 THEN pow(only_a - only_b, 2) / (only_a + only_b) END AS chi_square FROM counts"""
+
+
 def max_confidence_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review: the answer of the most confident of the three ensemble members."""
     s = distinct_scores(spark, source_dir)
