@@ -15,6 +15,7 @@ fits the same formula and scores rows without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cepage.operators import classes, features
 from cepage.operators.models import MissingClassError, decode
-from cepage.session import discard, store
+from cepage.session import checkpoint_dir, discard, store
 
 
 def label_table(train: DataFrame, label: str) -> DataFrame:
@@ -64,6 +65,33 @@ def _by(col: str):
     return Window.partitionBy(col)
 
 
+class FittedBayes(NamedTuple):
+    """A fitted model, the counter of its vocabulary, and its classes in index order."""
+
+    counter: CountVectorizerModel
+    model: NaiveBayesModel
+    labels: list
+
+
+def _with_tokens(rows: DataFrame, tokens: str) -> DataFrame:
+    """Give rows without text an empty list; they are fitted and scored on the priors alone."""
+    return rows.withColumn(tokens, F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+
+
+def fit(train: DataFrame, tokens: str, label: str, vocab_size: int = 4000, smoothing: float = 1.0,
+        n_classes: int | None = None) -> FittedBayes:
+    """Fit vocabulary, class index and naive Bayes on ``train``."""
+    train = _with_tokens(train, tokens)
+    labels = [r[label] for r in label_table(train, label).orderBy("class_index").select(label).collect()]
+    if n_classes is not None and len(labels) < n_classes:
+        raise MissingClassError(f"{n_classes - len(labels)} of {n_classes} classes have no training row")
+    counter = features.count_vectorizer(features.build_vocabulary(train, tokens, vocab_size), tokens, "_counts")
+    fit_rows = counter.transform(train).withColumn("_label", decode_index(F.col(label), labels))
+    model = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=smoothing,
+                       modelType="multinomial").fit(fit_rows)
+    return FittedBayes(counter, model, labels)
+
+
 def fit_and_score(train: DataFrame, test: DataFrame, tokens: str, label: str, vocab_size: int = 4000,
                   smoothing: float = 1.0, n_classes: int | None = None) -> DataFrame:
     """Fit vocabulary, class index and naive Bayes on ``train``; score ``test``.
@@ -71,26 +99,41 @@ def fit_and_score(train: DataFrame, test: DataFrame, tokens: str, label: str, vo
     Adds ``probability`` (array), ``prediction`` (class index) and
     ``predicted_label`` to ``test``.
     """
-    # A row without text has no tokens; it is fitted and scored on the priors alone.
-    no_tokens = F.array().cast("array<string>")
-    train = train.withColumn(tokens, F.coalesce(F.col(tokens), no_tokens))
-    test = test.withColumn(tokens, F.coalesce(F.col(tokens), no_tokens))
-    labels_df = label_table(train, label)
-    labels = [r[label] for r in labels_df.orderBy("class_index").select(label).collect()]
-    if n_classes is not None and len(labels) < n_classes:
-        raise MissingClassError(f"{n_classes - len(labels)} of {n_classes} classes have no training row")
-    vocab = features.build_vocabulary(train, tokens, vocab_size)
-    counter = features.count_vectorizer(vocab, tokens, "_counts")
-    label_index = decode_index(F.col(label), labels)
-    fit_rows = counter.transform(train).withColumn("_label", label_index)
-    model = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=smoothing,
-                       modelType="multinomial").fit(fit_rows)
-    scored = model.transform(counter.transform(test))
+    fitted = fit(train, tokens, label, vocab_size, smoothing, n_classes)
+    scored = fitted.model.transform(fitted.counter.transform(_with_tokens(test, tokens)))
     return (scored.withColumn("probability", vector_to_array(F.col("probability")))
-            .withColumn("predicted_label", decode(F.col("prediction"), labels))
+            .withColumn("predicted_label", decode(F.col("prediction"), fitted.labels))
             .drop("_counts", "rawPrediction"))
 
 
+def explain(fitted: FittedBayes, rows: DataFrame, tokens: str, terms: int = 5) -> DataFrame:
+    """List the words that decided for each row's class against the next best one.
+
+    A word weighs its count times the difference of its log likelihoods.  Returns
+    the rows' own columns, ``predicted_label``, ``runner_up``, ``position``, ``term``
+    and ``weight``: for each row the ``terms`` largest weights above 0.
+    """
+    checkpoint_dir(rows.sparkSession)
+    scores = vector_to_array(F.col("rawPrediction"))
+    places = F.transform(scores, lambda score, i: F.struct(score.alias("score"), (-i).alias("place")))
+    second = F.array_max(F.filter(places, lambda item: -item["place"] != F.col("prediction")))
+    scored = (fitted.model.transform(fitted.counter.transform(_with_tokens(rows, tokens)))
+              .select(*rows.columns, F.col("prediction").cast("int").alias("_first"), (-second["place"]).alias("_second"),
+                      F.monotonically_increasing_id().alias("_row")).checkpoint())
+    # One row for each word of the vocabulary.
+    likelihoods = rows.sparkSession.createDataFrame(
+        list(zip(fitted.counter.vocabulary, fitted.model.theta.toArray().T.tolist())), "term string, likelihoods array<double>")
+    weight = F.round(F.count(F.lit(1)) * F.first(F.get("likelihoods", F.col("_first")) - F.get("likelihoods", F.col("_second"))), 9)
+    weighed = (scored.select("_row", "_first", "_second", F.explode(tokens).alias("term"))
+               .join(F.broadcast(likelihoods), "term").groupBy("_row", "term").agg(weight.alias("weight")).where("weight > 0"))
+    top = weighed.groupBy("_row").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("order"), "term"))),
+                                              1, terms).alias("top"))
+    return (scored.join(top, "_row").select(*rows.columns, "_first", "_second", F.posexplode("top").alias("position", "item"))
+            .select(*rows.columns, decode(F.col("_first"), fitted.labels).alias("predicted_label"),
+                    decode(F.col("_second"), fitted.labels).alias("runner_up"), (F.col("position") + 1).alias("position"),
+                    "item.term", (-F.col("item.order")).alias("weight")))
+
+
 def _fold_model(counts: pd.DataFrame, sizes: pd.Series, vocabulary: dict[str, int], smoothing: float,
                 spark: SparkSession, **outputs) -> NaiveBayesModel:
     """Fit naive Bayes on one row per class: its mean counts, weighted by its number of rows."""

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from cepage.functions import text as textfn
 from cepage.functions.porter2 import stem
 from cepage.functions.stopwords import DEFAULT_ENGLISH_STOP_WORDS
+from cepage.session import store
 
-# Upper bound on a curated stop-word list that is shipped inside the plan.
+# Longest curated stop-word list that is shipped inside the plan.
 MAX_STOP_WORDS = 100_000
 _MEMO_LIMIT = 1_000_000
 _memo: dict[str, str] = {}
@@ -62,8 +63,6 @@ def tokenize(df: DataFrame, col: str, out: str = "tokens", keep_empty: bool = Fa
 def stop_word_filter(tokens: Column, words) -> Column:
     """Keep tokens not in ``words`` (compared lower-cased); order and repeats kept."""
     lowered = sorted({w.lower() for w in words})
-    if len(lowered) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list has {len(lowered)} entries, above {MAX_STOP_WORDS}")
     return F.filter(tokens, lambda t: ~F.lower(t).isin(lowered))
 
 
@@ -73,21 +72,29 @@ def remove_stopwords(df: DataFrame, col: str, out: str = "filtered", words=None)
     return df.withColumn(out, stop_word_filter(F.col(col), words))
 
 
-def curated_stop_words(stop_words: DataFrame, word_col: str = "word") -> list[str]:
-    """Trimmed, lower-cased, non-blank distinct words of a curated stop-word table.
+def curated_stop_words(stop_words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Trimmed, lower-cased, non-blank distinct words of a curated stop-word table, as ``word``."""
+    cleaned = F.lower(F.regexp_replace(F.col(word_col), "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", ""))
+    return stop_words.select(cleaned.alias("word")).where("word <> ''").distinct()
 
-    The table is a hand-kept list; its distinct size is checked before it is
-    brought to the driver to be compiled into the plan.
+
+def remove_listed_words(df: DataFrame, col: str, listed: DataFrame, in_plan: int = MAX_STOP_WORDS) -> DataFrame:
+    """Drop the words of a table with lower-case ``word`` from a token column; order and repeats are kept.
+
+    A list of up to ``in_plan`` words is compiled into the plan; a longer one is
+    joined to the tokens.
     """
-    cleaned = (stop_words
-               .select(F.lower(F.regexp_replace(F.col(word_col), "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$", ""))
-                       .alias("w"))
-               .where(F.col("w").isNotNull() & (F.col("w") != ""))
-               .distinct())
-    rows = cleaned.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"curated stop-word list exceeds {MAX_STOP_WORDS} words")
-    return sorted(r["w"] for r in rows)
+    listed = store(listed.select("word"))
+    words = listed.limit(in_plan + 1).collect()
+    if len(words) <= in_plan:
+        return df.withColumn(col, stop_word_filter(F.col(col), [row.word for row in words]))
+    rows = store(df.withColumn("_row", F.monotonically_increasing_id()))
+    tokens = rows.select("_row", F.posexplode(col).alias("place", "token"))
+    kept = (tokens.join(listed, F.lower("token") == F.col("word"), "left_anti")
+            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("_kept")))
+    left = F.coalesce(F.col("_kept.token"), F.array().cast("array<string>"))
+    return (rows.join(kept, "_row", "left").withColumn(col, F.when(F.col(col).isNotNull(), left))
+            .drop("_row", "_kept"))
 
 
 def stem_tokens(df: DataFrame, col: str, out: str = "stemmed") -> DataFrame:

@@ -154,6 +154,36 @@ def taster_feature_classifier(spark: SparkSession, source_dir: str, threshold: f
     return scored.select("review_id", LABEL, F.col("predicted_label").alias("predicted_variety"), "probability")
 
 
+def backtest_variety_classifier(spark: SparkSession, source_dir: str,
+                                threshold: float = classes.CLASS_THRESHOLD) -> DataFrame:
+    """Per half-year: how well a classifier of all earlier reviews names the varieties that land in it.
+
+    Reviews that had landed before are not asked again.  ``baseline`` is the share of
+    the variety that was most frequent until then.
+    """
+    checkpoint_dir(spark)
+    df = read_table(spark, source_dir, REVIEWS)
+    month = F.when(F.month("loaded_at") > 6, 7).otherwise(1)
+    df = df.withColumn("period", F.make_date(F.year("loaded_at"), month, F.lit(1)))
+    report = []
+    for (period,) in df.select("period").distinct().orderBy("period").collect():
+        history, landed = df.where(F.col("period") < F.lit(period)), df.where(F.col("period") == F.lit(period))
+        frequent = text_classifier.frequent_labels(history, LABEL, threshold)
+        if len(frequent) < 2:
+            continue
+        train = reviews_by_role(history.where(bayes.decode_index(F.col(LABEL), frequent).isNotNull())).checkpoint()
+        labels = text_classifier.frequent_labels(train, LABEL, 0)
+        label_index = bayes.decode_index(F.col(LABEL), labels)
+        fresh = landed.where(label_index.isNotNull()).join(history.select("review_id").distinct(), "review_id", "left_anti")
+        test = reviews_by_role(fresh).withColumn("label_index", label_index).checkpoint()
+        if len(labels) < 2 or test.isEmpty():
+            continue
+        model = text_classifier.fit_classifier(train.withColumn("label_index", label_index), text_classifier.fit_features(train))
+        report.append((period, train.count(), *model.transform(test).agg(
+            F.count(F.lit(1)), F.avg(metrics.correct("label_index")), F.avg((F.col("label_index") == 0).cast("double"))).first()))
+    return spark.createDataFrame(report, "period_start date, n_train bigint, n_test bigint, accuracy double, baseline double")
+
+
 EXTRACTORS = {"count": "tfidf", "hash": "hashed", "word2vec": "word2vec"}
 
 
@@ -323,6 +353,16 @@ def naive_bayes_predict(spark: SparkSession, source_dir: str, threshold: float =
                          F.col("predicted_label").alias("predicted_variety"))
 
 
+def explain_predictions(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
+                        terms: int = 5) -> DataFrame:
+    """The words that decided each test review's naive Bayes answer against its closest rival."""
+    reviews = _nb_rows(spark, source_dir, threshold).select("review_id", "loaded_at", LABEL, "stemmed", "split")
+    fitted = bayes.fit(reviews.where("split = 'train'"), "stemmed", LABEL, 4000)
+    found = bayes.explain(fitted, reviews.where("split = 'test'").drop("split"), "stemmed", terms)
+    return found.select("review_id", "loaded_at", LABEL, F.col("predicted_label").alias("predicted_variety"), "runner_up",
+                        "position", "term", "weight")
+
+
 def cross_validate_naive_bayes(spark: SparkSession, source_dir: str, threshold: float = classes.CLASS_THRESHOLD,
                                grid: tuple = NB_SMOOTHING_GRID) -> DataFrame:
     """Mean 3-fold accuracy of naive Bayes for each smoothing value; the best is marked."""

@@ -248,11 +248,9 @@ REMOVE_STOPWORDS_SQL = ("SELECT review_id, loaded_at, " + SQL_FILTERED.format(c=
 
 def remove_custom_stopwords(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens without the default English list and the curated wine list."""
-    custom = text.curated_stop_words(read_table(spark, source_dir, "stop_words"))
-    words = list(DEFAULT_ENGLISH_STOP_WORDS) + custom
-    df = _reviews(spark, source_dir).select("review_id", "loaded_at", TEXT)
-    return df.select("review_id", "loaded_at",
-                     text.stop_word_filter(textfn.clean_tokens(F.col(TEXT)), words).alias("filtered"))
+    df = _reviews(spark, source_dir).select("review_id", "loaded_at", textfn.clean_tokens(F.col(TEXT)).alias("tokens"))
+    plain = text.remove_stopwords(df, "tokens").drop("tokens")
+    return text.remove_listed_words(plain, "filtered", text.curated_stop_words(read_table(spark, source_dir, "stop_words")))
 
 
 REMOVE_CUSTOM_STOPWORDS_SQL = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cepage.functions.text import clean_tokens
 from cepage.operators import ensemble, metrics, roc
 from cepage.session import store
 from cepage.sources import read_table
@@ -352,6 +353,19 @@ LEFT JOIN score_classes t ON s.variety_index = t.class_index
 LEFT JOIN score_classes p ON s.prediction = p.class_index"""
 
 
+def accuracy_on_copied_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test accuracy per model on reviews whose words it had seen in training, and on the others."""
+    tokens = clean_tokens(F.col("description"))
+    words = latest_descriptions(spark, source_dir).select(
+        "review_id", F.when(F.size(tokens) > 0, F.sha2(F.array_join(tokens, " "), 256)).alias("words"))
+    scored = store(labelled_scores(spark, source_dir).select("model", "split", "review_id", metrics.correct("variety_index").alias("right"))
+                   .join(words, "review_id", "left"))
+    seen = scored.where("split = 'train' and words is not null").select("model", "words", F.lit(True).alias("copied")).distinct()
+    return (scored.where("split = 'test'").join(seen, ["model", "words"], "left")
+            .groupBy("model", F.coalesce("copied", F.lit(False)).alias("copied"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("right").alias("accuracy")))
+
+
 def compare_model_pairs(spark: SparkSession, source_dir: str, split: str = "test") -> DataFrame:
     """For every two models: on how many reviews both, one or neither is right."""
     last = F.max_by(F.struct("prediction", metrics.correct("variety_index").alias("right")),

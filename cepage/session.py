@@ -14,13 +14,16 @@ from pyspark.sql.functions import broadcast
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Settings every job relies on: UTC timestamps, adaptive execution for
-# runtime broadcast / skew handling, Arrow for the few pandas UDFs.
+# runtime broadcast / skew handling, Arrow for the few pandas UDFs, and stream
+# state on disk, so that it does not have to fit into the heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cepage.functions.keys import fold_of
-from cepage.operators import bayes, classes, features, rows
+from cepage.operators import bayes, classes, features, rows, text
 from cepage.operators.roc import roc_auc, score_bin
 from cepage.plans import reviews, scores
 from tests.oracle import assert_matches_sql
@@ -76,3 +76,12 @@ def test_cross_validation_equals_separate_fits(spark):
             scored = bayes.fit_and_score(table.where(F.col("fold") != fold), table.where(F.col("fold") == fold), "stems",
                                          "label", 8, smoothing)
             assert accuracy == pytest.approx(scored.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0])
+
+
+@pytest.mark.parametrize("in_plan", [0, 10])
+def test_listed_words_go(spark, in_plan):
+    table = spark.createDataFrame([(1, ["Oak", "fig", "oak", "rosé", "fig"]), (2, ["oak"]), (3, []), (4, None)],
+                                  "id long, words array<string>")
+    listed = text.curated_stop_words(spark.createDataFrame([(" OAK\t",), ("oak",), ("ROSÉ",), (" ",), (None,)], "word string"))
+    found = {row.id: row.words for row in text.remove_listed_words(table, "words", listed, in_plan).collect()}
+    assert found == {1: ["fig", "fig"], 2: [], 3: [], 4: None}
