@@ -69,14 +69,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and return the written table.
 
     This cuts lineage: a lost executor costs a reread and not a recomputation.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     stored = spark.read.schema(df.schema).parquet(path)
     _STORED[stored] = path
     return stored
