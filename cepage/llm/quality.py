@@ -171,15 +171,40 @@ def _calibrate(outputs: np.ndarray, good: np.ndarray, bias: float) -> tuple[floa
 
 def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
                   text: str = "text", key: str = "doc_id", label: str = "quality") -> QualityModel:
-    """Fit on at most ``TRAINING_ROWS`` labelled documents, half of them bad where there are enough."""
+    """Fit on at most ``TRAINING_ROWS`` labelled documents, half of them bad where there are enough.
+
+    The sample is fitted in a task, so that only the weights reach the driver.
+    Null keys and null labels are not learnt from, null texts count as empty, and each row
+    of a repeated key takes part.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()
                          & (F.lit(True) if usable is None else usable))
     share = known.agg(F.avg((F.col(label) == 1).cast("double"))).first()[0] or 0.0
     picked = [fixed_sample(known.where((F.col(label) == 1) == F.lit(good)).distinct(), key, TRAINING_ROWS // 2)
               .withColumn("_good", F.lit(good)) for good in (True, False)]
-    sample = (docs.select(key, text).join(F.broadcast(picked[0].unionByName(picked[1])), key)
-              .orderBy(F.xxhash64(F.col(key), F.lit("order")), key).select("_good", text).toArrow())
-    return fit_quality(sample.column(1).combine_chunks(), sample.column(0).to_numpy().astype(bool), share)
+
+    def fit(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        good, texts = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        model = fit_quality(texts, good.to_numpy(zero_copy_only=False), share)
+        used = np.flatnonzero(model.weights)
+        # The last two rows carry the calibration.
+        yield pa.record_batch([np.append(used, [-1, -2]),
+                               np.append(model.weights.reshape(-1)[used].astype(float), [model.slope, model.shift])],
+                              names=["feature", "weight"])
+
+    fitted = (docs.select(key, text).join(F.broadcast(picked[0].unionByName(picked[1])), key)
+              .withColumn("_order", F.xxhash64(F.col(key), F.lit("order")))
+              .repartition(1).sortWithinPartitions("_order", key, text).select("_good", text)
+              .mapInArrow(fit, "feature bigint, weight double").toArrow())
+    model = fit_quality(pa.array([], "string"), np.zeros(0, bool), share)
+    if fitted.num_rows:
+        features, weights = (column.to_numpy() for column in fitted.columns)
+        model.weights.reshape(-1)[features[:-2]] = weights[:-2]
+        model.slope, model.shift = float(weights[-2]), float(weights[-1])
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
