@@ -68,9 +68,10 @@ def document_secrets(spark: SparkSession, source_dir: str, ledger_path: str | No
                                             listed(F.col("spans")).alias("spans"))
 
 
-def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Encode and pack the documents into sequences in shuffled training order."""
-    return shuffled_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+def training_sequences(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Encode and pack the documents, write them in shuffled training order as shards to ``path``, and read these."""
+    path = path or f"{checkpoint_dir(spark)}/shards/{os.urandom(8).hex()}"
+    return shuffled_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), path)
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Documents are encoded and packed into sequences of equal length.  A keyed
 Feistel network with cycle-walking permutes the numbers of all sequences, so
 each has one global slot without sorting random keys and the same key always
-gives the same order.  Slots are cut into shards of equal size, so a slot's shard
-is known from its number and a reader can resume at any slot.
+gives the same order.  Slots are cut into shards, each a file of records of equal length, so
+a slot's file and offset are known from its number and a reader can resume at any slot.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cepage.llm.merge_replay import encode_column, load_merges
 from cepage.llm.textarrays import mix
-from cepage.session import store
+from cepage.session import discard, store
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 ROUNDS = 4
+COUNT_DIGITS = 10
 
 
 def pack_sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS,
@@ -111,12 +112,9 @@ def permute(numbers: np.ndarray, total: int, key: str) -> np.ndarray:
 
 
 def training_order(sequences: DataFrame, key: str, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Give every packed sequence its slot and sort the sequences into shards.
+    """Give every packed sequence its ``slot``, and the ``shard`` that holds this slot.
 
     ``sequences`` must be a written table, as its rows are read more than once.
-    Adds ``slot``, ``shard`` and ``offset`` (bytes before the sequence if the tokens of
-    its shard are laid end to end; ``write_shards`` writes Parquet, where it points at nothing).
-    Each shard lies in one partition, sorted by slot.
     """
     spark = sequences.sparkSession
     # One number per input partition.
@@ -130,27 +128,71 @@ def training_order(sequences: DataFrame, key: str, shard_sequences: int = SHARD_
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    numbered = (sequences.join(F.broadcast(offsets), "part")
-                .withColumn("slot", slot(F.col("before") + F.col("place"))))
-    shards = max(1, -(-total // shard_sequences))
-    return (numbered
+    return (sequences.join(F.broadcast(offsets), "part")
+            .withColumn("slot", slot(F.col("before") + F.col("place")))
             .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-            .withColumn("offset", F.col("slot") % shard_sequences * F.octet_length("tokens"))
-            .select("slot", "shard", "offset", "n_tokens", "doc_ids", "tokens")
-            .repartitionByRange(shards, "shard").sortWithinPartitions("slot"))
+            .select("slot", "shard", "n_tokens", "doc_ids", "tokens"))
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write the training order as one Parquet folder per shard, rows in slot order."""
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(sequences: DataFrame, path: str, key: str, shard_sequences: int = SHARD_SEQUENCES) -> None:
+    """Write packed sequences in training order, one binary file for each shard.
 
-
-def resume_from(spark: SparkSession, path: str, slot: int, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Read the sequences from ``slot`` on, skipping the shards before it."""
-    return (spark.read.parquet(path)
-            .where((F.col("shard") >= slot // shard_sequences) & (F.col("slot") >= slot)))
-
-
-def shuffled_sequences(docs: DataFrame, vocabulary: str, key: str = "epoch-0") -> DataFrame:
-    """Encode, pack and order documents; see ``pack_sequences`` and ``training_order``."""
-    return training_order(store(pack_sequences(docs, vocabulary)), key)
+    The file in ``<path>/shard=<number>`` starts with the shard's sequences in the
+    order of their slots, each as its tokens and a newline, so that all take the same
+    number of bytes.  Behind them are a line of JSON with ``n_tokens`` and ``doc_ids`` of every
+    sequence, and a line with two numbers of ``COUNT_DIGITS`` digits: how many
+    sequences there are and how many bytes each takes.
+    """
+    ordered = training_order(sequences, key, shard_sequences)
+    contents = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "doc_ids")))
+    listed = F.to_json(F.transform(contents, lambda s: F.struct(s["n_tokens"], s["doc_ids"])))
+    numbers = [F.lpad(n.cast("string"), COUNT_DIGITS, "0") for n in (F.count("*"), F.max(F.octet_length("tokens")) + 1)]
+    ends = ordered.groupBy("shard").agg(F.concat(listed, F.lit("\n"), *numbers).alias("record"))
+    records = (ordered.select("shard", "slot", F.col("tokens").cast("string").alias("record"))
+               .unionByName(ends.withColumn("slot", F.lit(2**63 - 1))))
+    shards = max(1, -(-sequences.count() // shard_sequences))
+    # A shard lies in one partition, so it becomes one file.
+    (records.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+     .select("shard", "record").write.partitionBy("shard").option("lineSep", "\n").text(path))
+
+
+def read_shards(spark: SparkSession, path: str, first_slot: int = 0, shard_sequences: int = SHARD_SEQUENCES,
+                key_type: str = "bigint") -> DataFrame:
+    """Read the sequences from ``first_slot`` on; files of earlier shards are not opened.
+
+    Returns ``slot``, ``shard``, ``offset`` (the byte of the shard's file where the
+    sequence starts), ``n_tokens``, ``doc_ids`` and ``tokens``.  ``shard_sequences``
+    and ``key_type`` (of the documents' keys) must be those that the shards were written with.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # nothing was written
+        files = files.withColumn("shard", F.lit(0))
+    files = files.where(F.col("shard") >= first_slot // shard_sequences)
+
+    def number(place: int) -> Column:
+        """One of the two numbers in the last line, counted from the end."""
+        start = F.col("length") - place * COUNT_DIGITS
+        return F.substring("content", start.cast("int"), F.lit(COUNT_DIGITS)).cast("string").cast("int")
+
+    sized = files.select("shard", "length", "content", number(2).alias("count"), number(1).alias("stride"))
+    text = F.substring("content", F.col("count") * F.col("stride") + 1, F.col("length").cast("int")).cast("string")
+    listed = F.from_json(F.substring_index(text, "\n", 1), f"array<struct<n_tokens: int, doc_ids: array<{key_type}>>>")
+    skipped = F.greatest(F.lit(0), first_slot - F.col("shard").cast("bigint") * shard_sequences)
+
+    def sequence(entry: Column, place: Column) -> Column:
+        offset = place * F.col("stride")
+        return F.struct((F.col("shard").cast("bigint") * shard_sequences + place).alias("slot"), "shard",
+                        offset.cast("bigint").alias("offset"), entry["n_tokens"].alias("n_tokens"),
+                        entry["doc_ids"].alias("doc_ids"),
+                        F.substring("content", offset + 1, F.col("stride") - 1).alias("tokens"))
+
+    return (sized.select(F.inline(F.transform(listed, sequence)), skipped.alias("skipped"))
+            .where(F.col("slot") % shard_sequences >= F.col("skipped")).drop("skipped"))
+
+
+def shuffled_sequences(docs: DataFrame, vocabulary: str, path: str, key: str = "epoch-0") -> DataFrame:
+    """Encode, pack and order documents, write them as shards to ``path`` and return what was written."""
+    packed = store(pack_sequences(docs, vocabulary), "zstd")
+    write_shards(packed, path, key)
+    discard(packed)
+    return read_shards(docs.sparkSession, path, key_type=docs.schema["doc_id"].dataType.simpleString())

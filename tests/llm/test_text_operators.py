@@ -68,25 +68,39 @@ def test_prefix_counts_match_sentencepiece(spark, odd_texts):
             assert row.fitting_chars == len(text)
 
 
-def test_sequences_keep_every_token_once(spark, odd_texts):
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    docs = spark.createDataFrame(rows_of(odd_texts), SCHEMA)
-    packed = training_order.store(training_order.pack_sequences(docs, path, 64))
-    ordered = training_order.training_order(packed, "key", 8).collect()
-    assert sorted(row.slot for row in ordered) == list(range(len(ordered)))
-    assert all(row.offset == row.slot % 8 * 128 and row.shard == row.slot // 8 for row in ordered)
-    total = merge_replay.token_digests(docs, path).agg({"n_tokens": "sum"}).first()[0]
-    assert sum(row.n_tokens for row in ordered) == total + len(odd_texts)
-    assert {key for row in ordered for key in row.doc_ids} == set(range(len(odd_texts)))
+def packed_by_hand(texts, public, length):
+    """Tokens of all texts, each followed by the end id, in sequences of equal length."""
+    ids = [i for text in texts for i in [*public.encode_ordinary(text or ""), public.n_vocab]]
+    ids += [public.n_vocab] * (-len(ids) % length)
+    return [np.array(ids[i:i + length], "<u2").tobytes() for i in range(0, len(ids), length)]
 
 
-def test_shards_can_be_resumed(spark, tmp_path):
-    docs = spark.createDataFrame([(i, "some words " * 20) for i in range(60)], SCHEMA)
-    packed = training_order.store(training_order.pack_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 16))
-    ordered = training_order.training_order(packed, "key", 8)
-    training_order.write_shards(ordered, str(tmp_path / "shards"))
-    rest = training_order.resume_from(spark, str(tmp_path / "shards"), 21, 8)
-    assert sorted(row.slot for row in rest.collect()) == list(range(21, ordered.count()))
+def test_shards_hold_all_sequences_in_order(spark, odd_texts, tmp_path):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    public = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=merge_replay.load_merges(path).ranks, special_tokens={})
+    docs = spark.createDataFrame(rows_of(odd_texts), SCHEMA).coalesce(1)
+    packed = training_order.store(training_order.pack_sequences(docs, path, 64))
+    shards = str(tmp_path / "shards")
+    training_order.write_shards(packed, shards, "key", 100)
+    expected = packed_by_hand(odd_texts, public, 64)
+    slots = training_order.permute(np.arange(len(expected)), len(expected), "key").tolist()
+    found = {row.slot: row for row in training_order.read_shards(spark, shards, 0, 100).collect()}
+    assert {slot: bytes(row.tokens) for slot, row in found.items()} == dict(zip(slots, expected))
+    assert {key for row in found.values() for key in row.doc_ids} == set(range(len(odd_texts)))
+    for row in found.values():
+        [file] = (tmp_path / "shards" / f"shard={row.shard}").glob("part-*")
+        with file.open("rb") as shard:
+            shard.seek(row.offset)
+            assert shard.read(128) == bytes(row.tokens)
+    rest = training_order.read_shards(spark, shards, 250, 100).collect()
+    assert sorted(row.slot for row in rest) == list(range(250, len(expected)))
+    assert all(row == found[row.slot] for row in rest)
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    docs = spark.createDataFrame([], SCHEMA)
+    found = training_order.shuffled_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path / "none"))
+    assert found.collect() == []
 
 
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
@@ -326,6 +340,22 @@ def test_quality_on_unseen_texts():
     assert ((chances >= 0.5) == ~marked[300:]).mean() > 0.95
 
 
+def test_quality_is_learnt_from_labelled_rows(spark):
+    marked = np.arange(600) % 3 == 0
+    texts = made_up_texts(600, marked, 5).to_pylist()
+    docs = spark.createDataFrame([*enumerate(texts), (600, None), (601, ""), (None, texts[1])], SCHEMA)
+    labels = spark.createDataFrame([(i, int(not marked[i])) for i in range(300)] + [(600, 0), (601, None), (None, 1)],
+                                   "doc_id long, quality int")
+    rows = quality.score_quality(docs, quality.train_quality(docs, labels)).collect()
+    assert len(rows) == 603
+    kept = {row.doc_id: row.kept for row in rows}
+    assert sum(kept[i] != marked[i] for i in range(300, 600)) > 285
+    assert not kept[600] and not kept[601]
+    untrained = quality.train_quality(docs, labels.limit(0))
+    assert all(row.kept != row.base_failed for row in quality.score_quality(docs, untrained).collect())
+    assert quality.score_quality(docs.limit(0), untrained).collect() == []
+
+
 def test_text_counts():
     text = "a b c\na b c\n\n \nx#| é\nx#| é"
     counts = quality.text_counts(next(text_blocks(pa.array([text, None, ""]))))
