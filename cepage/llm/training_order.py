@@ -10,6 +10,7 @@ a slot's file and offset are known from its number and a reader can resume at an
 from __future__ import annotations
 
 import hashlib
+import json
 from itertools import accumulate
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cepage.llm.merge_replay import encode_column, load_merges
 from cepage.llm.textarrays import mix
@@ -167,27 +170,29 @@ def read_shards(spark: SparkSession, path: str, first_slot: int = 0, shard_seque
     files = spark.read.format("binaryFile").load(path)
     if "shard" not in files.columns:  # nothing was written
         files = files.withColumn("shard", F.lit(0))
-    files = files.where(F.col("shard") >= first_slot // shard_sequences)
-
-    def number(place: int) -> Column:
-        """One of the two numbers in the last line, counted from the end."""
-        start = F.col("length") - place * COUNT_DIGITS
-        return F.substring("content", start.cast("int"), F.lit(COUNT_DIGITS)).cast("string").cast("int")
-
-    sized = files.select("shard", "length", "content", number(2).alias("count"), number(1).alias("stride"))
-    text = F.substring("content", F.col("count") * F.col("stride") + 1, F.col("length").cast("int")).cast("string")
-    listed = F.from_json(F.substring_index(text, "\n", 1), f"array<struct<n_tokens: int, doc_ids: array<{key_type}>>>")
-    skipped = F.greatest(F.lit(0), first_slot - F.col("shard").cast("bigint") * shard_sequences)
-
-    def sequence(entry: Column, place: Column) -> Column:
-        offset = place * F.col("stride")
-        return F.struct((F.col("shard").cast("bigint") * shard_sequences + place).alias("slot"), "shard",
-                        offset.cast("bigint").alias("offset"), entry["n_tokens"].alias("n_tokens"),
-                        entry["doc_ids"].alias("doc_ids"),
-                        F.substring("content", offset + 1, F.col("stride") - 1).alias("tokens"))
-
-    return (sized.select(F.inline(F.transform(listed, sequence)), skipped.alias("skipped"))
-            .where(F.col("slot") % shard_sequences >= F.col("skipped")).drop("skipped"))
+    schema = f"slot bigint, shard int, offset bigint, n_tokens int, doc_ids array<{key_type}>, tokens binary"
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def cut(batches):
+        for batch in batches:
+            for shard, content in zip(*batch.columns):
+                data = np.frombuffer(content.as_buffer(), np.uint8)[:-1]  # without the last newline
+                count, stride = (int(data[end - COUNT_DIGITS:end].tobytes()) for end in (len(data) - COUNT_DIGITS, len(data)))
+                listed = json.loads(data[count * stride:len(data) - 2 * COUNT_DIGITS].tobytes())
+                first = shard.as_py() * shard_sequences
+                skipped = min(max(first_slot - first, 0), count)
+                places = np.arange(skipped, count)
+                tokens = np.ascontiguousarray(data[:count * stride].reshape(count, stride)[skipped:, :-1])
+                ends = np.arange(len(places) + 1, dtype=np.int32) * np.int32(stride - 1)
+                columns = [first + places, np.full(len(places), shard.as_py()), places * stride,
+                           [entry["n_tokens"] for entry in listed[skipped:]], [entry["doc_ids"] for entry in listed[skipped:]]]
+                yield pa.record_batch(
+                    [pa.array(column, field.type) for column, field in zip(columns, types)]
+                    + [pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(tokens)])],
+                    names=types.names)
+
+    return (files.where(F.col("shard") >= first_slot // shard_sequences).select("shard", "content")
+            .mapInArrow(cut, schema))
 
 
 def shuffled_sequences(docs: DataFrame, vocabulary: str, path: str, key: str = "epoch-0") -> DataFrame:
