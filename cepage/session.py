@@ -69,14 +69,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
-def store(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def store(df: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and return the written table.
 
+    ``options`` are those of the Parquet writer.
+
     This cuts lineage: a lost executor costs a reread and not a recomputation.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path, compression=compression)
+    df.write.options(**(options or {})).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _STORED[stored] = path
     return stored
