@@ -1,17 +1,15 @@
 """Documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-The join is exact: similar documents form groups, and a document is compared
-outside its group only if enough of its tokens lie in other groups.  A prefix
-filter then finds the documents it may be similar to.
+The join is exact: similar documents form groups, and a document is compared with
+another group only if that group's tokens, taken together, hold enough of its own.
 
 1. Documents with equal sets count as one from here on.
 2. A document can only have a partner if enough of its smallest hashes are among
    the smallest of another, and then if four fifths of its whole set occur
    elsewhere.  Both follow from the threshold, so nothing is lost.
 3. What is left is grouped by smallest hashes and linked within each group.
-4. Tokens held by several groups show which documents may have partners outside
-   their group.  Partners have one of their rarest such tokens in common, so only
-   documents connected by these are compared.
+4. A matrix of tokens and groups bounds what a document shares with another group;
+   only groups that can hold a partner are opened (``group_matrix``).
 """
 
 from __future__ import annotations
@@ -23,21 +21,16 @@ from pyspark.sql import functions as F
 
 from cepage.llm.blocks import free_name, map_texts
 from cepage.llm.components import connected_components
+from cepage.llm.group_matrix import PERCENT, least_shared, open_groups
 from cepage.llm.textarrays import LOWER_CASE, Texts, gather_ranges, hash_spans, mix, shingle_hashes, word_spans
 from cepage.session import broadcast_if_small, discard, store
 
 SHINGLE_WORDS = 5
-PERCENT = 80
 GROUPINGS = 2
 # Tokens of one group that a task holds at a time; larger groups are split.
 GROUP_TOKENS = 1 << 21
 
 
-def least_shared(size):
-    """How many of its ``size`` tokens a set shares with any partner at least."""
-    return -(-PERCENT * size // 100)
-
-
 def spare(size):
     """How many of the listed smallest hashes two partners share at least, beyond which lists are lengthened."""
     return 1 + size // 20
@@ -188,31 +181,31 @@ def _group_links(nodes: DataFrame) -> DataFrame:
     return _link_rows(members.join(nodes.select("node", "size", "tokens"), "node"))
 
 
-def _links_between_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Find the links that lead from one group to another."""
-    grouped = (nodes.select("node", "size", "tokens").join(groups, "node", "left")
-               .withColumn("group", F.coalesce("component", "node")).drop("component"))
-    rows = grouped.select("node", "size", "group", F.explode("tokens").alias("token"))
-    matrix = (rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                        F.count("*").alias("holders"))
-              .where("low < high").select("token", "holders"))
-    least = F.ceil(F.col("size") * PERCENT / 100).cast("int")
-    # Rare tokens first, so that passages found everywhere open no groups.
-    opened = store(rows.join(matrix, "token").groupBy("node", "size")
-                   .agg(F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("shared"))
-                   .where(F.size("shared") >= least).select("node", "size", F.col("shared.token").alias("tokens")))
-    # Partners have one of these first tokens in common, so they are in one cluster.
-    heads = opened.select("node", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - least + 1)).alias("token"))
-    hubs = heads.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    clusters = connected_components(heads.join(hubs, "token").select("node", "hub").distinct(), "node", "hub")
-    members = store(opened.join(clusters, "node"))
-    parts = members.groupBy("component").agg(
-        F.ceil(F.sum(F.size("tokens")) / GROUP_TOKENS).cast("int").alias("parts"))
-    # A cluster too large for one task is cut into parts, and each two parts meet.
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return _link_rows(members.join(parts, "component")
-                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                      .withColumn("group", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other"))))
+def _links_between_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Find the links that lead from one group to another.
+
+    Each opened group meets the sets that opened it.  If either side is too large for
+    one task it is cut into parts, and each part of one side meets each of the other.
+    """
+    sets = nodes.select("node", "size", "tokens")
+    named = (nodes.select("node", F.size("tokens").alias("listed")).join(components, "node", "left")
+             .select("node", "listed", F.coalesce("component", "node").alias("group")))
+    groups = store(named.join(named.groupBy("group").agg(F.count("*").alias("members")), "group"))
+    opened = store(open_groups(sets, groups.drop("listed")))
+    asking = opened.join(groups.select("node", "listed"), "node").withColumn("asks", F.lit(True))
+    asked = (groups.select("node", F.col("group").alias("target"), "listed")
+             .join(opened.select("target").distinct(), "target").withColumn("asks", F.lit(False)))
+    meeting = asking.unionByName(asked)
+
+    def parts(asks: bool) -> Column:
+        return F.ceil(F.sum(F.when(F.col("asks") == asks, F.col("listed"))) / GROUP_TOKENS).cast("int")
+
+    sides = meeting.groupBy("target").agg(parts(True).alias("askers"), parts(False).alias("holders"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("asks"), F.col("askers")).otherwise(F.col("holders")))
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("holders")).otherwise(F.col("askers")) - 1))
+    met = meeting.join(sides, "target").select("node", "target", "asks", own.alias("own"), other.alias("other"))
+    asker, holder = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("own", "other"), ("other", "own")))
+    return _link_rows(met.select("node", F.xxhash64("target", asker, holder).alias("group")).join(sets, "node"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
