@@ -9,7 +9,8 @@ common token lies in many groups.  So candidates are found by bundles first:
   dealt by hash into more bundles than that, so some bundle is equal in both.
 * A bundle of two or three tokens from different places of a text is rare, even if
   the text consists of passages that many others have.
-* Of its bundles, a set needs to look up only the rarest: one more than may differ.
+* Partners have several bundles in common, a twentieth of their size.  To find that many, a
+  set needs to look up only its rarest bundles: that many more than may differ.
 """
 
 from __future__ import annotations
@@ -53,8 +54,9 @@ def bundle_keys(tokens: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray,
     """Deal the tokens of each set into bundles, once for each level on which it may have a larger partner.
 
     Returns, for each way of dealing, the sets' places, how many of their keys a
-    partner may lack, how many keys they have, and all keys.  If a partner could lack all
-    of a set's bundles, its single tokens are keys too, so that two such sets still meet.
+    partner may lack, how many keys partners have in common at least, how many keys
+    each set has, and all keys.  If a set has too few bundles to promise that, its single
+    tokens are keys too, so that two such sets still meet.
     """
     dealt, unsure = [], np.zeros(len(sizes), bool)
     level = np.searchsorted(LEVELS, sizes, "right") - 1
@@ -79,11 +81,13 @@ def bundle_keys(tokens: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray,
         holder = holder[filled]
         name = (level[holder] + above).astype(np.uint64) << np.uint64(40) | (filled - firsts[holder]).astype(np.uint64)
         counts = np.bincount(holder, minlength=len(sizes))
-        unsure |= met & (counts <= spare)
+        common = np.maximum(LEVELS[level + above] // 20, 1)
+        unsure |= met & (counts < spare + common)
         rows = np.flatnonzero(met)
-        dealt.append((rows, spare[rows], counts[rows], mix(sums[filled] ^ mix(name + np.uint64(1)))))
+        dealt.append((rows, spare[rows], common[rows], counts[rows], mix(sums[filled] ^ mix(name + np.uint64(1)))))
     rows = np.flatnonzero(unsure)
-    dealt.append((rows, (sizes - least_shared(sizes))[rows], sizes[rows], mix(tokens[unsure[owner]] ^ _SINGLE)))
+    dealt.append((rows, (sizes - least_shared(sizes))[rows], np.ones(len(rows), np.int64), sizes[rows],
+                  mix(tokens[unsure[owner]] ^ _SINGLE)))
     return dealt
 
 
@@ -97,38 +101,40 @@ def _deal(batches):
         while first < len(batch):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_TOKENS, "right")) - 1)
             sizes = np.diff(offsets[first:last + 1])
-            for way, (rows, spare, counts, keys) in enumerate(bundle_keys(flat[offsets[first]:offsets[last]], sizes)):
+            for way, (rows, spare, common, counts, keys) in enumerate(bundle_keys(flat[offsets[first]:offsets[last]], sizes)):
                 ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
                 yield pa.record_batch([nodes.take(pa.array(rows + first)), pa.array(np.full(len(rows), way, np.int32)),
-                                       pa.array(spare.astype(np.int32)),
+                                       pa.array(spare.astype(np.int32)), pa.array(common.astype(np.int32)),
                                        pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))],
-                                      names=["node", "way", "spare", "keys"])
+                                      names=["node", "way", "spare", "common", "keys"])
             first = last
 
 
 def _candidates(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of ``node`` and another group, ``target``, that have a rare bundle in common.
+    """Pairs of ``node`` and another group, ``target``, that have enough rare bundles in common.
 
     Of two groups, the sets of the one with fewer members ask the other.
     """
     dealt = store(sets.select("node", "tokens")
-                  .mapInArrow(_deal, "node bigint, way int, spare int, keys array<bigint>").join(groups, "node"))
-    held = dealt.select("node", "way", "spare", "group", "members", F.size("keys").alias("listed"),
+                  .mapInArrow(_deal, "node bigint, way int, spare int, common int, keys array<bigint>").join(groups, "node"))
+    held = dealt.select("node", "way", "spare", "common", "group", "members", F.size("keys").alias("listed"),
                         F.explode("keys").alias("key"))
     between = (held.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                        F.count("*").alias("holders"))
                .where("low < high").select("key", "holders"))
     # Keys that only the own group has are the rarest of all, so they come off the number to look up.
-    wanted = F.col("spare") + 1 - F.col("listed") + F.size("found")
-    heads = store(held.join(between, "key").groupBy("node", "way", "spare", "group", "members", "listed")
+    wanted = F.col("spare") + F.col("common") - F.col("listed") + F.size("found")
+    heads = store(held.join(between, "key").groupBy("node", "way", "spare", "common", "group", "members", "listed")
                   .agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("found"))
-                  .where(wanted > 0)
-                  .select("node", F.struct("members", "group").alias("own"),
+                  .where((wanted > 0) & (F.size("found") >= F.col("common")))
+                  .select("node", "way", "common", F.struct("members", "group").alias("own"),
                           F.explode(F.slice("found", F.lit(1), wanted)).alias("head"))
-                  .select("node", "own", "head.key"))
+                  .select("node", "way", "common", "own", "head.key"))
     discard(dealt)
     others = heads.select("key", F.col("own").alias("other")).distinct()
-    return heads.join(others, "key").where("own < other").select("node", F.col("other.group").alias("target")).distinct()
+    return (heads.join(others, "key").where("own < other")
+            .groupBy("node", "way", "common", F.col("other.group").alias("target")).agg(F.count("*").alias("met"))
+            .where("met >= common").select("node", "target").distinct())
 
 
 def open_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:

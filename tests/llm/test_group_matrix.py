@@ -12,17 +12,17 @@ from cepage.llm.group_matrix import bundle_keys, least_shared
 from tests.llm.test_text_operators import SCHEMA, components_by_hand, rows_of
 
 
-def rarest(one: np.ndarray, two: np.ndarray) -> bool:
-    """Whether two sets meet if each looks up only as many keys as it has to, in any fixed order."""
-    sets = []
+def meet(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sets find enough common keys if each looks up only as many as it has to, in a fixed order."""
+    heads = []
     for tokens in (one, two):
-        heads = set()
-        for _, spare, counts, keys in bundle_keys(np.sort(tokens), np.array([len(tokens)])):
+        looked_up = {}
+        for way, (_, spare, common, counts, keys) in enumerate(bundle_keys(np.sort(tokens), np.array([len(tokens)]))):
             if len(spare):
                 assert counts[0] == len(keys)
-                heads |= set(np.sort(keys)[:spare[0] + 1].tolist())
-        sets.append(heads)
-    return bool(sets[0] & sets[1])
+                looked_up[way] = set(np.sort(keys)[:spare[0] + common[0]].tolist()), common[0]
+        heads.append(looked_up)
+    return any(len(keys & other) >= common for keys, common in heads[0].values() for other, _ in heads[1].values())
 
 
 def test_partners_always_have_a_looked_up_key_in_common():
@@ -34,7 +34,7 @@ def test_partners_always_have_a_looked_up_key_in_common():
         other = int(chance.integers(least_shared(size), 100 * size // 80 + 1))
         shared = -(-80 * (size + other) // 180)
         if shared <= min(size, other):
-            assert rarest(tokens[:size], np.concatenate([tokens[:shared], tokens[size:size + other - shared]]))
+            assert meet(tokens[:size], np.concatenate([tokens[:shared], tokens[size:size + other - shared]]))
 
 
 @pytest.mark.parametrize("group_tokens", [300, jaccard_join.GROUP_TOKENS])
