@@ -170,26 +170,31 @@ def _link_rows(rows: DataFrame) -> DataFrame:
             .sortWithinPartitions("group", "node").mapInArrow(link, "a bigint, b bigint"))
 
 
-def _group_links(nodes: DataFrame) -> DataFrame:
-    """Link nodes that have a smallest hash in common, in groups of bounded size."""
+def _lead_groups(nodes: DataFrame) -> DataFrame:
+    """Put nodes that have a smallest hash in common into groups of bounded size, one for each such hash."""
     keys = nodes.select("node", "size", F.posexplode("leads").alias("grouping", "lead"))
     parts = (keys.groupBy("grouping", "lead").agg(F.sum("size").alias("total"), F.count("*").alias("members"))
              .where("members > 1")
-             .select("grouping", "lead", F.ceil(F.col("total") / GROUP_TOKENS).cast("int").alias("parts")))
-    members = (keys.join(parts, ["grouping", "lead"])
-               .select("node", F.xxhash64("lead", "grouping", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")))
-    return _link_rows(members.join(nodes.select("node", "size", "tokens"), "node"))
+             .select("grouping", "lead", "members", F.ceil(F.col("total") / GROUP_TOKENS).cast("int").alias("parts")))
+    return (keys.join(parts, ["grouping", "lead"])
+            .select("node", F.xxhash64("lead", "grouping", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group"),
+                    "members"))
 
 
-def _links_between_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _links_between_groups(nodes: DataFrame, components: DataFrame, compared: DataFrame) -> DataFrame:
     """Find the links that lead from one group to another.
 
+    Linked nodes form a group.  So do the others that were ``compared`` with each other,
+    since similar documents without links would otherwise all ask for one another.
+
     Each opened group meets the sets that opened it.  If either side is too large for
     one task it is cut into parts, and each part of one side meets each of the other.
     """
     sets = nodes.select("node", "size", "tokens")
+    largest = compared.groupBy("node").agg(F.max(F.struct("members", "group")).alias("largest"))
     named = (nodes.select("node", F.size("tokens").alias("listed")).join(components, "node", "left")
-             .select("node", "listed", F.coalesce("component", "node").alias("group")))
+             .join(largest, "node", "left")
+             .select("node", "listed", F.coalesce("component", "largest.group", "node").alias("group")))
     groups = store(named.join(named.groupBy("group").agg(F.count("*").alias("members")), "group"))
     opened = store(open_groups(sets, groups.drop("listed")))
     asking = opened.join(groups.select("node", "listed"), "node").withColumn("asks", F.lit(True))
@@ -232,9 +237,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     near = store(nodes.join(broadcast_if_small(kept), "node", "left_semi"))
     discard(nodes)
 
-    within = store(_group_links(near))
+    compared = store(_lead_groups(near))
+    within = store(_link_rows(compared.select("node", "group").join(near.select("node", "size", "tokens"), "node")))
     groups = connected_components(within)
-    between = _links_between_groups(near, groups)
+    between = _links_between_groups(near, groups, compared)
     sets = signed.where("size > 0").select("key", "node")
     same_key = (sets.join(sets.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
                           .where("other < last"), "key").select(F.col("node").alias("a"), F.col("other").alias("b")))

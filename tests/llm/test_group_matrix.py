@@ -41,7 +41,8 @@ def test_partners_always_have_a_looked_up_key_in_common():
 def test_links_between_groups_match_brute_force(spark, monkeypatch, group_tokens):
     """Without groups to begin with, every link leads from one group to another."""
     monkeypatch.setattr(jaccard_join, "GROUP_TOKENS", group_tokens)
-    monkeypatch.setattr(jaccard_join, "_group_links", lambda nodes: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(jaccard_join, "_lead_groups",
+                        lambda nodes: spark.createDataFrame([], "node long, group long, members long"))
     chance = random.Random(11)
     passages = [[f"{name}{i}" for i in range(chance.randint(3, 30))] for name in "abcdefghijkl"]
     texts = ["a b c d", "a b c d", "a b c d e f g h", "a b c d e f g h i"]
