@@ -119,17 +119,22 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(hashes)
 
 
+def hash_runs(words: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """Hash the ``width`` consecutive words that begin at each position in ``first``."""
+    hashes = np.zeros(len(first), np.uint64)
+    for step in range(width):
+        hashes = (hashes ^ words[first + step]) * _MULTIPLIER
+        hashes ^= hashes >> _HALF
+    return mix(hashes)
+
+
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``width`` consecutive words of one row; return hashes and first-word positions."""
     count = len(words) - width + 1
     if count <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     first = np.flatnonzero(rows[:count] == rows[width - 1:])
-    hashes = np.zeros(len(first), np.uint64)
-    for step in range(width):
-        hashes = (hashes ^ words[first + step]) * _MULTIPLIER
-        hashes ^= hashes >> _HALF
-    return mix(hashes), first
+    return hash_runs(words, first, width), first
 
 
 def gather_ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

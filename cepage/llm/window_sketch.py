@@ -1,20 +1,23 @@
-"""Passages of 13 words that another document had first, found with a count-min sketch.
+"""Passages of 13 words that another document had first, found with count-min sketches.
 
 Most windows of a corpus occur once, and shuffling them all costs more than the
-texts.  So each partition first counts its windows in a sketch; the merged sketch
-never counts too few.  A second sketch counts only what seems to repeat in the
-first, which leaves few windows in by chance.  Only windows that seem to repeat in
-both are then grouped exactly.  Neighbouring ones travel as one passage, and of
-equal passages one is looked into.
-
-The sketches have a fixed size.  Beyond some 500 million windows most seem to
-repeat, and more and more of them are grouped for nothing; the result stays the same.
+texts.  So each partition first counts in a sketch; the merged sketch never counts
+too few.  What is counted is each window's anchor, the run of 6 words in it with the
+smallest hash: equal windows have equal anchors, and neighbouring windows mostly
+share one, so that there are five times fewer of them.  Each further sketch counts
+only what seems to repeat in those before it, and the last one counts windows.  Only
+windows that seem to repeat in all are then grouped exactly.  Neighbouring ones
+travel as one passage, and of equal passages one is looked into.
+
+The sketches have a fixed size.  Beyond some 3 billion windows most anchors seem to
+repeat, and more and more windows are grouped for nothing; the result stays the same.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepage.llm.blocks import map_texts
-from cepage.llm.textarrays import Texts, gather_ranges, hash_spans, mix, shingle_hashes, text_blocks, word_spans
+from cepage.llm.textarrays import Texts, gather_ranges, hash_runs, hash_spans, mix, text_blocks, word_spans
 from cepage.session import discard, store
 
 WINDOW_WORDS = 13
-# Rows of the first and of the second sketch; a window has one cell in each row.
-SKETCH_ROWS = (1, 2)
-# Cells of a sketch, as a power of two.
+ANCHOR_WORDS = 6
+# Sketches that count anchors; one more counts windows.
+ANCHOR_SKETCHES = 3
+# Cells of the first sketch, as a power of two; the others have half as many.
 CELL_BITS = 29
 # Cells are merged in slices of this many.
 SLICE_BITS = 16
-# A partition's sketch is passed on after this many windows.
+# A partition's sketch is passed on after this many anchors or windows.
 SKETCHED_WINDOWS = 2 << 20
 # A passage ends before one window in so many.
 PASSAGE_WINDOWS = 16
@@ -42,32 +46,63 @@ BROADCAST_RUNS = 500_000
 NO_KEY = 2**63 - 1
 
 
-def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return hash and first word of every window, and the row of every word."""
-    starts, ends, rows = word_spans(texts)
-    return *shingle_hashes(hash_spans(texts.data, starts, ends), rows, WINDOW_WORDS), rows
+class Windows(NamedTuple):
+    """The windows of some texts: neighbouring ones of a text with the same anchor form a group."""
+
+    words: np.ndarray  # the hash of every word
+    rows: np.ndarray  # the row of every word
+    first: np.ndarray  # each window's first word
+    anchors: np.ndarray  # each group's anchor
+    groups: np.ndarray  # each window's group
 
 
-def cells(hashes: np.ndarray, sketch: int, row: int) -> np.ndarray:
-    """Return each window's cell in one row of a sketch."""
-    bits = CELL_BITS + 1 - SKETCH_ROWS[sketch]
-    spread = mix(hashes + np.uint64(2 * sketch + row))
-    return (spread >> np.uint64(64 - bits)).astype(np.uint32) + np.uint32(row << bits)
+def find_windows(texts: Texts) -> Windows:
+    starts, ends, rows = word_spans(texts)
+    words = hash_spans(texts.data, starts, ends)
+    count = max(len(words) - WINDOW_WORDS + 1, 0)
+    first = np.flatnonzero(rows[:count] == rows[len(rows) - count:])
+    smallest = hash_runs(words, np.arange(len(words) - ANCHOR_WORDS + 1 if count else 0), ANCHOR_WORDS)
+    reach, wanted = 1, WINDOW_WORDS - ANCHOR_WORDS + 1
+    while reach < wanted and count:
+        step = min(reach, wanted - reach)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
+    smallest, owner = smallest[first], rows[first]
+    begins = np.ones(len(first), bool)
+    begins[1:] = (smallest[1:] != smallest[:-1]) | (owner[1:] != owner[:-1])
+    return Windows(words, rows, first, smallest[begins], np.cumsum(begins) - 1)
+
+
+def cells(hashes: np.ndarray, sketch: int) -> np.ndarray:
+    """Return the cell of each anchor or window in a sketch."""
+    bits = CELL_BITS - (sketch > 0)
+    return (mix(hashes + np.uint64(sketch)) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint32(3)] << (places & np.uint32(7)).astype(np.uint8)) & 128 > 0
 
 
-def seeming_repeated(hashes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
-    """Return which windows count two or more in all sketches."""
-    near = np.arange(len(hashes))
-    for number, bits in enumerate(sketches):
-        for row in range(SKETCH_ROWS[number]):
-            near = near[_is_set(bits, cells(hashes[near], number, row))]
+def repeated_anchors(anchors: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+    """Return the places of the anchors that count two or more in all sketches of anchors."""
+    near = np.arange(len(anchors))
+    for number, bits in enumerate(sketches[:ANCHOR_SKETCHES]):
+        near = near[_is_set(bits, cells(anchors[near], number))]
     return near
 
 
+def repeated_windows(windows: Windows, sketches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return hash and first word of the windows that count two or more in all sketches."""
+    held = np.zeros(len(windows.anchors), bool)
+    held[repeated_anchors(windows.anchors, sketches)] = True
+    first = windows.first[held[windows.groups]]
+    hashes = hash_runs(windows.words, first, WINDOW_WORDS)
+    for number, bits in enumerate(sketches[ANCHOR_SKETCHES:], ANCHOR_SKETCHES):
+        near = _is_set(bits, cells(hashes, number))
+        hashes, first = hashes[near], first[near]
+    return hashes, first
+
+
 def pack_cells(counted: np.ndarray) -> pa.RecordBatch:
     """Return cells by slice, as the gaps between them; two of a kind say as much as more.
 
@@ -112,20 +147,21 @@ def _sketch_partition(batches: Iterator[pa.RecordBatch], earlier: list[np.ndarra
     size = 0
 
     def finish():
-        hashes = np.concatenate(held)
-        for row in range(SKETCH_ROWS[len(earlier)]):
-            yield pack_cells(cells(hashes, len(earlier), row))
+        return pack_cells(cells(np.concatenate(held), len(earlier)))
 
     for batch in batches:
         for texts in text_blocks(batch.column(0)):
-            hashes, _, _ = _windows(texts)
-            held.append(hashes[seeming_repeated(hashes, earlier)])
+            windows = find_windows(texts)
+            if len(earlier) < ANCHOR_SKETCHES:
+                held.append(windows.anchors[repeated_anchors(windows.anchors, earlier)])
+            else:
+                held.append(repeated_windows(windows, earlier)[0])
             size += len(held[-1])
             if size >= SKETCHED_WINDOWS:
-                yield from finish()
+                yield finish()
                 held, size = [], 0
     if size:
-        yield from finish()
+        yield finish()
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +183,7 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_cells(docs: DataFrame, text: str, earlier: list[Broadcast]) -> np.ndarray:
-    """Return a bit for each cell of the merged sketch: whether it counts two windows or more.
+    """Return a bit for each cell of the merged sketch: whether it counts two or more.
 
     ``earlier`` has the broadcast sketches before this one; what does not repeat in them is not counted.
     """
@@ -156,7 +192,7 @@ def repeated_cells(docs: DataFrame, text: str, earlier: list[Broadcast]) -> np.n
               .repartition("slice").sortWithinPartitions("slice")
               .mapInArrow(_merge_sketches, "slice int, repeated binary")).toArrow()
     width = 1 << (SLICE_BITS - 3)
-    bits = np.zeros(1 << (CELL_BITS - 3), np.uint8)
+    bits = np.zeros(1 << (CELL_BITS - (len(earlier) > 0) - 3), np.uint8)
     for number, held in zip(merged.column(0).to_pylist(), merged.column(1)):
         bits[number * width:(number + 1) * width] = np.frombuffer(held.as_buffer(), np.uint8)
     return bits
@@ -168,20 +204,20 @@ def passages(texts: Texts, sketches: list[np.ndarray]) -> list[pa.Array]:
     Runs also end where the words say so, so that a difference between two texts
     does not reach far.
     """
-    hashes, first, rows = _windows(texts)
-    near = seeming_repeated(hashes, sketches)
-    hashes, first = hashes[near], first[near]
+    windows = find_windows(texts)
+    rows = windows.rows
+    hashes, first = repeated_windows(windows, sketches)
     owner = rows[first]
-    cut = np.ones(len(near), bool)
+    cut = np.ones(len(first), bool)
     cut[1:] = (first[1:] != first[:-1] + 1) | (owner[1:] != owner[:-1]) | (hashes[1:] % np.uint64(PASSAGE_WINDOWS) == 0)
     begins = np.flatnonzero(cut)
-    sizes = np.diff(np.append(begins, len(near)))
-    places = np.arange(len(near)) - np.repeat(begins, sizes)
-    names = np.add.reduceat(mix(mix(hashes) + places.astype(np.uint64)), begins) if len(near) else hashes
+    sizes = np.diff(np.append(begins, len(first)))
+    places = np.arange(len(first)) - np.repeat(begins, sizes)
+    names = np.add.reduceat(mix(mix(hashes) + places.astype(np.uint64)), begins) if len(first) else hashes
     word_firsts = np.searchsorted(rows, np.arange(len(texts.starts)))
     parts = pa.StructArray.from_arrays(
         [pa.array(names.view(np.int64)), pa.array((first - word_firsts[owner])[begins].astype(np.int32)),
-         pa.ListArray.from_arrays(np.append(begins, len(near)).astype(np.int32), hashes.view(np.int64))],
+         pa.ListArray.from_arrays(np.append(begins, len(first)).astype(np.int32), hashes.view(np.int64))],
         names=["passage", "at", "windows"])
     ends = np.append(0, np.cumsum(np.bincount(owner[begins], minlength=len(texts.starts))))
     return [pa.ListArray.from_arrays(ends.astype(np.int32), parts)]
@@ -195,7 +231,7 @@ def later_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     last, both ascending; rows without any are missing.
     """
     shared: list[Broadcast] = []
-    for _ in SKETCH_ROWS:
+    for _ in range(ANCHOR_SKETCHES + 1):
         bits = repeated_cells(docs, text, shared)
         shared = [*shared, docs.sparkSession.sparkContext.broadcast(PackedBits(bits))]
     named = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"),

@@ -7,9 +7,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cepage.llm import window_sketch
+from cepage.llm.textarrays import text_blocks
 
 SCHEMA = "doc_id long, text string"
 
@@ -72,3 +74,20 @@ def test_cells_survive_packing():
     cells = [number * 65536 + cell for number, data in zip(*(column.to_pylist() for column in packed.columns))
              for cell in window_sketch.unpack_cells(np.frombuffer(data, np.uint8)).tolist()]
     assert cells == counted[1:].tolist()
+
+
+def test_more_windows_than_cells_leave_few_to_group(monkeypatch):
+    monkeypatch.setattr(window_sketch, "CELL_BITS", 17)
+    texts = [" ".join(str(number) for number in range(start, start + 1000)) for start in range(0, 300_000, 1000)]
+    batch = pa.record_batch([pa.array([*texts, texts[0]])], names=["text"])
+    sketches = []
+    for number in range(window_sketch.ANCHOR_SKETCHES + 1):
+        counted = np.zeros(1 << (17 - (number > 0) - 3), np.uint8)
+        for part in window_sketch._merge_sketches(window_sketch._sketch_partition([batch], sketches)):
+            for place, held in zip(*(column.to_pylist() for column in part.columns)):
+                counted[place << 13:(place + 1) << 13] = np.frombuffer(held, np.uint8)
+        sketches.append(counted)
+    (found,) = window_sketch.passages(next(text_blocks(batch.column(0), 1 << 30)), sketches)
+    sizes = [sum(len(run["windows"]) for run in runs) for runs in found.to_pylist()]
+    assert sizes[0] == sizes[-1] == 988
+    assert sum(sizes[1:-1]) < 0.2 * 988 * len(texts)
