@@ -4,6 +4,7 @@ import math
 import random
 
 import pandas as pd
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -167,3 +168,17 @@ def test_stemming_runs_as_arrow_batches(spark):
     plan = text.prepare_text(df, "t")._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("sparse", [True, False])
+def test_principal_axes_are_those_of_the_covariance(spark, sparse):
+    chance = np.random.default_rng(5)
+    table = chance.normal(size=(300, 40)) * (chance.random((300, 40)) < (0.05 if sparse else 1))
+    table[:, 7] = 0
+    rows = [(Vectors.sparse(40, np.flatnonzero(row).tolist(), row[row != 0].tolist()) if sparse else Vectors.dense(row),)
+            for row in table]
+    values, axes = features.principal_axes(spark.createDataFrame(rows, ["v"]).repartition(3), "v", 25)
+    assert axes.shape == (40, 25)  # no more than was asked for reaches the driver
+    covariance = np.cov(table.T)
+    assert np.allclose(values, np.linalg.eigvalsh(covariance)[::-1])
+    assert np.allclose(covariance @ axes, axes * values[:25]) and np.allclose(axes.T @ axes, np.eye(25))
