@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cepage.operators import features
 from cepage.plans import models, scores
+from cepage.plans.features import review_features
+from cepage.sources.tables import WINE_REVIEWS
 from cepage.streaming import counts
 from tests.oracle import assert_matches_sql
 
@@ -76,3 +78,16 @@ def test_model_comparison_agrees_with_the_single_figures(spark, sf0001):
         assert found[row["model"]]["micro_auc"] == pytest.approx(row["micro_auc"], abs=1e-12)
     for row in scores.macro_auc(spark, sf0001).collect():
         assert found[row["model"]]["macro_auc"] == pytest.approx(row["macro_auc"], abs=1e-9)
+
+
+def test_review_features_are_stored_sparse(spark, tmp_path):
+    rows = [(i, "US", f"oak cherry word{i % 7}", str(80 + i % 9), "Red" if i % 2 else "White", "Ohio", 9.0) for i in range(40)]
+    made_up = spark.createDataFrame(rows, "review_id long, country string, description string, points string, variety string, "
+                                          "province string, price double")
+    columns = [F.col(f.name) if f.name in made_up.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in WINE_REVIEWS]
+    made_up.select(columns).withColumn("loaded_at", F.timestamp_seconds("review_id")).withColumn(
+        "reviewed_at", F.col("loaded_at")).write.parquet(str(tmp_path / "wine_reviews.parquet"))
+    found = review_features(spark, str(tmp_path), threshold=3)
+    assert found.count() == 40
+    assert spark.read.parquet(*found.inputFiles()).columns == ["review_id", "loaded_at", "variety", "features"]
