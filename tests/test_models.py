@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cepage.operators import features
+from cepage.operators.models import cross_validate, grid, pipeline
 from cepage.plans import models, scores
 from cepage.plans.features import review_features
 from cepage.sources.tables import WINE_REVIEWS
@@ -91,3 +92,18 @@ def test_review_features_are_stored_sparse(spark, tmp_path):
     found = review_features(spark, str(tmp_path), threshold=3)
     assert found.count() == 40
     assert spark.read.parquet(*found.inputFiles()).columns == ["review_id", "loaded_at", "variety", "features"]
+
+
+def test_cross_validation_caches_no_fold(spark):
+    rows = [(float(i % 2), i % 3, [float(i % 2), float(i % 7)]) for i in range(60)]
+    frame = features.to_vector(spark.createDataFrame(rows, "label_index double, fold int, values array<double>"), "values", "v")
+    pipe, cached = pipeline("decision_tree", "v"), []
+
+    class Watched:
+        def fit(self, table, point):
+            cached.append(table.storageLevel.useMemory or table.storageLevel.useDisk)
+            return pipe.fit(table, point)
+
+    found = cross_validate(Watched(), grid(pipe.getStages()[-1], {"maxDepth": [0, 2]}), frame)
+    assert cached == [False] * 7
+    assert found.avgMetrics[1] == 1.0 > found.avgMetrics[0] and found.bestModel.stages[-1].getMaxDepth() == 2
