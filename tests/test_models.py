@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cepage.operators import features
 from cepage.operators.models import cross_validate, grid, pipeline
+from cepage.plans import features as feature_plans
 from cepage.plans import models, scores
 from cepage.plans.features import review_features
 from cepage.sources.tables import WINE_REVIEWS
@@ -81,7 +82,7 @@ def test_model_comparison_agrees_with_the_single_figures(spark, sf0001):
         assert found[row["model"]]["macro_auc"] == pytest.approx(row["macro_auc"], abs=1e-9)
 
 
-def test_review_features_are_stored_sparse(spark, tmp_path):
+def write_reviews(spark, tmp_path):
     rows = [(i, "US", f"oak cherry word{i % 7}", str(80 + i % 9), "Red" if i % 2 else "White", "Ohio", 9.0) for i in range(40)]
     made_up = spark.createDataFrame(rows, "review_id long, country string, description string, points string, variety string, "
                                           "province string, price double")
@@ -89,11 +90,21 @@ def test_review_features_are_stored_sparse(spark, tmp_path):
                for f in WINE_REVIEWS]
     made_up.select(columns).withColumn("loaded_at", F.timestamp_seconds("review_id")).withColumn(
         "reviewed_at", F.col("loaded_at")).write.parquet(str(tmp_path / "wine_reviews.parquet"))
+
+
+def test_review_features_are_stored_sparse(spark, tmp_path):
+    write_reviews(spark, tmp_path)
     found = review_features(spark, str(tmp_path), threshold=3)
     assert found.count() == 40
     assert spark.read.parquet(*found.inputFiles()).columns == ["review_id", "loaded_at", "variety", "features"]
 
 
+def test_review_features_are_stored_in_small_files(spark, tmp_path, monkeypatch):
+    write_reviews(spark, tmp_path)
+    monkeypatch.setattr(feature_plans, "FILE_ROWS", 10)
+    assert len(review_features(spark, str(tmp_path), threshold=3).inputFiles()) >= 4
+
+
 def test_cross_validation_caches_no_fold(spark):
     rows = [(float(i % 2), i % 3, [float(i % 2), float(i % 7)]) for i in range(60)]
     frame = features.to_vector(spark.createDataFrame(rows, "label_index double, fold int, values array<double>"), "values", "v")
