@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cepage.functions.keys import split_side
 from cepage.operators import bayes, models
 from cepage.operators import text_classifier as tc
+from cepage.session import store
 
 SCHEMA = "text long, body string, `a.b` string, label string, size int"
 WORDS = {"red": "oak cherry tannin plum leather", "white": "lemon apple flint pear honey", "rosé": "melon berry rose cream peach"}
@@ -77,6 +78,13 @@ def test_saved_model_scores_alike(spark, tmp_path):
     assert first == second
 
 
+def test_sparse_rows_are_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tc, "store", lambda table: stored.append(table.columns) or store(table))
+    classify(spark, made_up())
+    assert stored == [["label_index", "assembled"]]
+
+
 def test_many_labels_are_looked_up(spark):
     labels = [f"label {n}" for n in range(5000)]
     rows = spark.createDataFrame([("label 4999",), ("label 0",), ("other",), (None,)], "label string")
