@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cepage.operators.features import sparse_parts
+from cepage.session import discard, store
 
 # Rows that are multiplied at a time.
 BLOCK_ROWS = 1000
@@ -173,7 +174,12 @@ class ComponentRegression(LogisticRegression):
         classes, cores = int(last) + 1, dataset.sparkSession.sparkContext.defaultParallelism
         small = rows * self.components.getK() * 8 <= DENSE_BYTES * cores
         if small or classes < 2 or not (self.getStandardization() and self.getFitIntercept()):
-            return super()._fit(dataset)
+            # Read from a table, components need no axes (16 MB at full width), which every step would send to all tasks.
+            ready = store(dataset.select(self.getFeaturesCol(), self.getLabelCol()))
+            try:
+                return super()._fit(ready)
+            finally:
+                discard(ready)
         parts = sparse_parts(F.col(self.components.getInputCol()))
         blocks = (dataset.select(label.cast("int").alias("label"), parts.alias("parts"))
                   .select("label", "parts.indices", "parts.values")

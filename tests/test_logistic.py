@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -45,3 +46,16 @@ def test_components_of_few_values_stay_categories(spark):
     components = features.pca(table, "features", "pca", 2)
     pipe = model_pipeline("logistic_regression", components.transform(table), components)
     assert not isinstance(pipe.getStages()[-1], models.ComponentRegression)
+
+
+def test_few_components_are_learnt_from_a_table_without_their_axes(spark, monkeypatch):
+    plans, fit = [], LogisticRegression._fit
+
+    def noted(self, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fit(self, rows)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", noted)
+    data = made_up(spark, 3)
+    model_pipeline("logistic_regression", data.frame, data.components, maxIter=5).fit(data.train)
+    assert len(plans) == 1 and "UDF" not in plans[0]
