@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cepage.operators import ensemble, metrics, roc
+from cepage.plans import scores
 
 # Six made-up scored rows: true label, class probabilities, prediction.
 ROWS = [
@@ -82,3 +83,15 @@ def test_counted_scores_give_the_same_areas(scored):
     counted = roc.score_counts(pairs, ["model", "class_index"])
     for keys in (["model"], ["model", "class_index"]):
         assert sorted(roc.roc_auc(counted, keys).collect()) == sorted(roc.roc_auc(pairs, keys).collect())
+
+
+def test_macro_curve_does_not_number_class_points(scored, monkeypatch):
+    scans, scan = [], roc.ordered_scan
+
+    def noted(df, keys, order, **options):
+        scans.append(order)
+        return scan(df, keys, order, **options)
+
+    monkeypatch.setattr(roc, "ordered_scan", noted)
+    curve = scores._macro_curve(roc.one_vs_rest(scored, keep=["id", "model"]), ["model"])
+    assert curve.count() and scans == ["score", "fpr", "x"]
