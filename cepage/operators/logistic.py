@@ -26,6 +26,10 @@ from cepage.session import discard, store
 BLOCK_ROWS = 1000
 # Components, in bytes a core, that Spark's own fit keeps in memory and goes over faster.
 DENSE_BYTES = 128 << 20
+# Larger axes would be sent to all tasks at every step, so Spark's own fit reads their components from a table.
+AXES_BYTES = 1 << 20
+# The size of such a table, in bytes a core, above which sparse vectors take less space and no more time.
+TABLE_BYTES = 16 << 20
 # Steps that the search for a minimum remembers.
 MEMORY = 10
 
@@ -172,9 +176,12 @@ class ComponentRegression(LogisticRegression):
         label = F.col(self.getLabelCol())
         last, rows = dataset.agg(F.max(label), F.count(label)).first()
         classes, cores = int(last) + 1, dataset.sparkSession.sparkContext.defaultParallelism
-        small = rows * self.components.getK() * 8 <= DENSE_BYTES * cores
+        width = 8 * self.components.getK()
+        wide = width * self.components._java_obj.pc().numRows() > AXES_BYTES
+        small = rows * width <= (min(TABLE_BYTES, DENSE_BYTES) if wide else DENSE_BYTES) * cores
         if small or classes < 2 or not (self.getStandardization() and self.getFitIntercept()):
-            # Read from a table, components need no axes (16 MB at full width), which every step would send to all tasks.
+            if not (wide and small):
+                return super()._fit(dataset)
             ready = store(dataset.select(self.getFeaturesCol(), self.getLabelCol()))
             try:
                 return super()._fit(ready)

@@ -56,6 +56,7 @@ def test_few_components_are_learnt_from_a_table_without_their_axes(spark, monkey
         return fit(self, rows)
 
     monkeypatch.setattr(LogisticRegression, "_fit", noted)
+    monkeypatch.setattr(logistic, "AXES_BYTES", 0)
     data = made_up(spark, 3)
     model_pipeline("logistic_regression", data.frame, data.components, maxIter=5).fit(data.train)
     assert len(plans) == 1 and "UDF" not in plans[0]
