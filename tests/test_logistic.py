@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cepage.operators import features, logistic, models
+from cepage.plans import models as plans
 from cepage.plans.models import ModelInput, model_pipeline
 
 
@@ -60,3 +61,12 @@ def test_few_components_are_learnt_from_a_table_without_their_axes(spark, monkey
     data = made_up(spark, 3)
     model_pipeline("logistic_regression", data.frame, data.components, maxIter=5).fit(data.train)
     assert len(plans) == 1 and "UDF" not in plans[0]
+
+
+def test_extractors_are_compared_without_keeping_their_axes(spark, monkeypatch):
+    data = made_up(spark, 3)
+    frame = data.frame.unionByName(data.frame.withColumn("split", F.lit("test")))
+    monkeypatch.setattr(plans, "model_input", lambda *_: ModelInput(frame, data.labels, data.components))
+    found = plans.compare_feature_extractors(spark, "")
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(row.extractor, row.n_test) for row in found.collect()] == [("count", 400), ("hash", 400), ("word2vec", 400)]
