@@ -41,6 +41,22 @@ def test_components_are_learnt_from_sparse_vectors(spark, monkeypatch, classes,
     assert np.allclose(found, expected, atol=0.01)
 
 
+def test_all_folds_and_settings_are_learnt_in_one_search(spark, monkeypatch):
+    data = made_up(spark, 3, count=600)
+    frame = data.frame.withColumn("fold", (F.monotonically_increasing_id() % 3).cast("int")).cache()
+    rows = ModelInput(frame, data.labels, data.components)
+    axes = {"regParam": [0.0, 0.05], "elasticNetParam": [0.0, 0.3], "maxIter": [3, 40]}
+    expected = plans._tune(rows, "logistic_regression", axes)
+    packed, pack = [], logistic.ComponentRegression._packed
+    monkeypatch.setattr(logistic, "DENSE_BYTES", 0)
+    monkeypatch.setattr(logistic.ComponentRegression, "_packed", lambda *given: packed.append(1) or pack(*given))
+    found = plans._tune(rows, "logistic_regression", axes)
+    assert len(packed) == 2  # once for all folds, once for the chosen model
+    assert found.settings == expected.settings
+    # Spark's search takes other steps, so models that are stopped early are left out.
+    assert np.allclose(found.accuracies[1::2], expected.accuracies[1::2], atol=0.02)
+
+
 def test_components_of_few_values_stay_categories(spark):
     rows = [(float(i % 2), Vectors.dense(3.0 + 2 * (i % 2), 1.0)) for i in range(40)]
     table = spark.createDataFrame(rows, ["label_index", "features"])
