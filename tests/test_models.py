@@ -1,5 +1,7 @@
 """Laws of the variety classifiers, the ensemble and the streaming counts at sf0.01."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,21 @@ def test_cross_validation_caches_no_fold(spark):
     found = cross_validate(Watched(), grid(pipe.getStages()[-1], {"maxDepth": [0, 2]}), frame)
     assert cached == [False] * 7
     assert found.avgMetrics[1] == 1.0 > found.avgMetrics[0] and found.bestModel.stages[-1].getMaxDepth() == 2
+
+
+def test_cross_validation_leaves_no_shuffle_files_of_earlier_fits(spark):
+    rows = [(float(i % 2), i % 3, [float(i % 2), float(i % 7)]) for i in range(60)]
+    frame = features.to_vector(spark.createDataFrame(rows, "label_index double, fold int, values array<double>"), "values", "v")
+    pipe, disk = pipeline("random_forest", "v", numTrees=3), spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in (disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size()))
+                if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    cross_validate(pipe, grid(pipe.getStages()[-1], {"maxDepth": [1, 2, 3, 4]}), frame)
+    time.sleep(3)  # Spark deletes them in the background
+    added = shuffle_files() - before
+    pipe.fit(frame)
+    one_fit = shuffle_files() - before - added
+    assert len(added) <= 4 * len(one_fit)
