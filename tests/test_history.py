@@ -51,8 +51,11 @@ def test_copied_text_splits_the_test_rows(spark, sf001):
         assert sum(part.n * part.accuracy for part in own) / row.n == pytest.approx(row.accuracy)
 
 
-def test_backtest_learns_from_the_past(spark, sf001):
+def test_backtest_learns_from_the_past(spark, sf001, monkeypatch):
+    prepared, prepare = [], models.reviews_by_role
+    monkeypatch.setattr(models, "reviews_by_role", lambda *given: prepared.append(1) or prepare(*given))
     found = models.backtest_variety_classifier(spark, sf001).collect()
+    assert len(prepared) == 1
     landed = read_table(spark, sf001, "wine_reviews")
     assert found == sorted(found) and found
     for row in found:
