@@ -107,6 +107,11 @@ def test_review_features_are_stored_in_small_files(spark, tmp_path, monkeypatch)
     assert len(review_features(spark, str(tmp_path), threshold=3).inputFiles()) >= 4
 
 
+def test_components_of_one_task_stay_small():
+    files = (128 << 20) // (4 << 20)  # Spark's usual limit of a task's files, each counted with 4 MB at least
+    assert files * feature_plans.FILE_ROWS * feature_plans.PCA_COMPONENTS * 8 < 500e6
+
+
 def test_cross_validation_caches_no_fold(spark):
     rows = [(float(i % 2), i % 3, [float(i % 2), float(i % 7)]) for i in range(60)]
     frame = features.to_vector(spark.createDataFrame(rows, "label_index double, fold int, values array<double>"), "values", "v")
